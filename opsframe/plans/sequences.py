@@ -53,3 +53,29 @@ def streaks(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     runs = islands(flagged, keys, order, ["_hit"], run_col)
     return (runs.withColumn(run_col, F.when(F.col("_hit"), F.col(run_col)))
                 .drop("_hit"))
+
+
+def carry_forward_blocked(df: DataFrame, keys: Sequence[str], pos: str, value: str,
+                          out: str, block: int = 100_000) -> DataFrame:
+    """Latest non-NULL ``value`` at or before each row of its key, ordered by
+    the integer column ``pos``, without one window over a whole key.
+
+    Rows are cut into blocks of ``block`` consecutive positions. The window
+    runs inside each block only; a small table with the last value of every
+    block, carried across blocks, fills rows whose block has no earlier
+    value. A single huge file or series is therefore spread over many tasks.
+    """
+    b = F.floor(F.col(pos) / F.lit(block)).alias("_blk")
+    d = df.withColumn("_blk", b)
+    inner = Window.partitionBy(*keys, "_blk").orderBy(pos).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_local", F.last(value, ignorenulls=True).over(inner))
+    last_in_block = (d.where(F.col(value).isNotNull())
+                      .groupBy(*keys, "_blk").agg(F.max_by(value, pos).alias("_blast")))
+    across = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = d.select(*keys, "_blk").distinct().join(last_in_block, [*keys, "_blk"], "left")
+    carried = blocks.select(*keys, "_blk", F.last("_blast", ignorenulls=True).over(across)
+                            .alias("_carry"))
+    d = d.join(carried, [*keys, "_blk"], "left")
+    return (d.withColumn(out, F.coalesce("_local", "_carry"))
+             .drop("_blk", "_local", "_carry"))
