@@ -54,36 +54,56 @@ FIRST_LIMIT = r"(?s)^(.*?)\blimit \?(?:, ?\?| offset \?)?"
 ORDER_ASC = r"\s+asc\b"
 
 
-def fingerprint(sql: Column) -> Column:
-    """Fingerprint of the statement text in column ``sql`` (NULL stays NULL)."""
+def _steps():
+    """The literal-removal and collapsing steps after the first cut, in order,
+    as ``(needed, rewrite)``: ``needed(s)`` is a cheap test that is true
+    whenever ``rewrite`` could change ``s``."""
+    always = None
+    return [
+        (lambda s: s.contains("\\"), lambda s: F.regexp_replace(s, ESCAPED_QUOTE, "")),
+        (lambda s: s.contains('"'), lambda s: F.regexp_replace(s, DOUBLE_QUOTED, "?")),
+        (lambda s: s.contains("'"), lambda s: F.regexp_replace(s, SINGLE_QUOTED, "?")),
+        (lambda s: F.lower(s).contains("true") | F.lower(s).contains("false"),
+         lambda s: F.regexp_replace(s, BOOLEAN_WORD, "?")),
+        (always, lambda s: F.regexp_replace(s, NUMBER, "?")),
+        (lambda s: s.contains("?"), lambda s: F.regexp_replace(s, NUMBER_LEFTOVER, "?")),
+        (always, lambda s: F.lower(F.trim(F.regexp_replace(s, WHITESPACE_RUN, " ")))),
+        (lambda s: s.contains("null"), lambda s: F.regexp_replace(s, NULL_WORD, "?")),
+        (lambda s: s.contains("in") | s.contains("value"),
+         lambda s: F.regexp_replace(s, VALUE_LIST, "$1(?+)")),
+        (lambda s: s.contains("union"), lambda s: F.regexp_replace(s, REPEATED_UNION, "$1 /*repeat$2*/")),
+        (lambda s: s.contains("limit ?"), lambda s: F.regexp_replace(s, FIRST_LIMIT, "$1limit ?")),
+        (lambda s: s.contains("order by"), lambda s: F.regexp_replace(s, ORDER_ASC, "")),
+    ]
+
+
+def _cut_and_uncomment(sql: Column) -> Column:
     first_tuple = F.regexp_extract(sql, FIRST_VALUES_TUPLE, 1)
     s = F.when(first_tuple != "", first_tuple).otherwise(sql)
     s = F.regexp_replace(s, BLOCK_COMMENT, "")
-    s = F.regexp_replace(s, LINE_COMMENT, "")
-    bare_use = s.rlike(BARE_USE)
-    use_form = F.regexp_replace(s, BARE_USE, "use ?")
-
-    s = F.regexp_replace(s, ESCAPED_QUOTE, "")
-    s = F.regexp_replace(s, DOUBLE_QUOTED, "?")
-    s = F.regexp_replace(s, SINGLE_QUOTED, "?")
-    s = F.regexp_replace(s, BOOLEAN_WORD, "?")
-    s = F.regexp_replace(s, NUMBER, "?")
-    s = F.regexp_replace(s, NUMBER_LEFTOVER, "?")
-    s = F.trim(F.regexp_replace(s, WHITESPACE_RUN, " "))
-    s = F.lower(s)
-    s = F.regexp_replace(s, NULL_WORD, "?")
-    s = F.regexp_replace(s, VALUE_LIST, "$1(?+)")
-    s = F.regexp_replace(s, REPEATED_UNION, "$1 /*repeat$2*/")
-    s = F.regexp_replace(s, FIRST_LIMIT, "$1limit ?")
-    s = F.when(s.contains("order by"), F.regexp_replace(s, ORDER_ASC, "")).otherwise(s)
+    return F.regexp_replace(s, LINE_COMMENT, "")
+
 
+def _shortcut(sql: Column, uncommented: Column, rest: Column) -> Column:
     call = F.regexp_extract(sql, CALL_NAME, 1)
     return (F.when(sql.isNull(), F.lit(None).cast("string"))
             .when(sql.rlike(DUMP_SELECT), F.lit("mysqldump"))
             .when(sql.startswith(ADMIN_PREFIX), sql)
             .when(call != "", F.lower(call))
-            .when(bare_use, use_form)
-            .otherwise(s))
+            .when(uncommented.rlike(BARE_USE), F.regexp_replace(uncommented, BARE_USE, "use ?"))
+            .otherwise(rest))
+
+
+def fingerprint(sql: Column) -> Column:
+    """Fingerprint of the statement text in column ``sql`` (NULL stays NULL).
+
+    One nested expression; for large tables ``with_fingerprint`` computes the
+    same value step by step and skips steps that cannot apply."""
+    u = _cut_and_uncomment(sql)
+    s = u
+    for _, rewrite in _steps():
+        s = rewrite(s)
+    return _shortcut(sql, u, s)
 
 
 def class_id(fp: Column) -> Column:
@@ -92,7 +112,22 @@ def class_id(fp: Column) -> Column:
 
 
 def with_fingerprint(df, sql_col: str = "sql_text",
-                     fp_col: str = "fingerprint", id_col: str = "class_id"):
-    """Add the fingerprint and class id of ``sql_col``."""
-    return (df.withColumn(fp_col, fingerprint(F.col(sql_col)))
-              .withColumn(id_col, class_id(F.col(fp_col))))
+                     fp_col: str = "fingerprint", id_col: str | None = "class_id"):
+    """Add the fingerprint (and class id) of ``sql_col``, one projected step
+    at a time. Each step is guarded by a cheap substring test, and Spark
+    keeps the steps as separate projections because each result is used
+    more than once, so every row pays only for the rewrites it needs."""
+    tmp = "_fp_u"
+    out = df.withColumn(tmp, _cut_and_uncomment(F.col(sql_col)))
+    prev = tmp
+    for i, (needed, rewrite) in enumerate(_steps()):
+        cur = f"_fp_{i}"
+        c = F.col(prev)
+        step = rewrite(c) if needed is None else F.when(needed(c), rewrite(c)).otherwise(c)
+        out = out.withColumn(cur, step)
+        prev = cur
+    out = out.withColumn(fp_col, _shortcut(F.col(sql_col), F.col(tmp), F.col(prev)))
+    out = out.drop(tmp, *[f"_fp_{i}" for i in range(len(_steps()))])
+    if id_col:
+        out = out.withColumn(id_col, class_id(F.col(fp_col)))
+    return out

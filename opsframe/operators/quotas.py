@@ -37,64 +37,83 @@ def fixed_window(events: DataFrame, key: str, ts: str, tie: str,
                   .drop("_w"))
 
 
-def _sliding_log(t, window_s, limit, _state=None):
-    admitted_times, out = [], []
-    for x in t:
-        admitted_times = [a for a in admitted_times if x - a < window_s]
-        ok = len(admitted_times) < limit
+class SlidingLog:
+    """Admit while fewer than ``limit`` admitted events are younger than
+    ``window_s``."""
+
+    def __init__(self, window_s, limit):
+        self.window_s, self.limit, self.admitted = window_s, limit, []
+
+    def admit(self, t):
+        self.admitted = [a for a in self.admitted if t - a < self.window_s]
+        ok = len(self.admitted) < self.limit
         if ok:
-            admitted_times.append(x)
-        out.append(ok)
-    return out
-
-
-def _sliding_counter(t, window_s, limit):
-    counts, out = {}, []
-    for x in t:
-        w = math.floor(x / window_s)
-        elapsed = (x - w * window_s) / window_s
-        prev = counts.get(w - 1, 0)
-        cur = counts.get(w, 0)
-        ok = prev * (1 - elapsed) + cur < limit
+            self.admitted.append(t)
+        return ok
+
+
+class SlidingCounter:
+    """Admit while previous-window count x (1 - elapsed share) + current
+    count stays under ``limit``; counts are of admitted events."""
+
+    def __init__(self, window_s, limit):
+        self.window_s, self.limit, self.counts = window_s, limit, {}
+
+    def admit(self, t):
+        w = math.floor(t / self.window_s)
+        elapsed = (t - w * self.window_s) / self.window_s
+        prev, cur = self.counts.get(w - 1, 0), self.counts.get(w, 0)
+        ok = prev * (1 - elapsed) + cur < self.limit
         if ok:
-            counts[w] = cur + 1
-        out.append(ok)
-    return out
-
-
-def _token_bucket(t, window_s, limit):
-    rate = limit / window_s
-    tokens, last, out = float(limit), None, []
-    for x in t:
-        if last is not None:
-            tokens = min(float(limit), tokens + (x - last) * rate)
-        last = x
-        ok = tokens >= 1
+            self.counts = {w - 1: prev, w: cur + 1}
+        return ok
+
+
+class TokenBucket:
+    """Starts full; refills continuously at ``limit`` per ``window_s``; an
+    admitted event takes one token."""
+
+    def __init__(self, window_s, limit):
+        self.rate, self.cap, self.tokens, self.last = limit / window_s, float(limit), float(limit), None
+
+    def admit(self, t):
+        if self.last is not None:
+            self.tokens = min(self.cap, self.tokens + (t - self.last) * self.rate)
+        self.last = t
+        ok = self.tokens >= 1
         if ok:
-            tokens -= 1
-        out.append(ok)
-    return out
-
-
-def _leaky_bucket(t, window_s, limit):
-    rate = limit / window_s
-    level, last_leak, out = 0, None, []
-    for x in t:
-        if last_leak is None:
-            last_leak = x
-        leaked = math.floor((x - last_leak) * rate)
+            self.tokens -= 1
+        return ok
+
+
+class LeakyBucket:
+    """Starts empty; drains whole units at ``limit`` per ``window_s``, losing
+    the fractional drain whenever it leaks; admits while below ``limit``."""
+
+    def __init__(self, window_s, limit):
+        self.rate, self.cap, self.level, self.last_leak = limit / window_s, limit, 0, None
+
+    def admit(self, t):
+        if self.last_leak is None:
+            self.last_leak = t
+        leaked = math.floor((t - self.last_leak) * self.rate)
         if leaked > 0:
-            level -= min(leaked, level)
-            last_leak = x
-        ok = level < limit
+            self.level -= min(leaked, self.level)
+            self.last_leak = t
+        ok = self.level < self.cap
         if ok:
-            level += 1
-        out.append(ok)
-    return out
+            self.level += 1
+        return ok
+
 
+POLICIES = {"sliding_log": SlidingLog, "sliding_counter": SlidingCounter,
+            "token_bucket": TokenBucket, "leaky_bucket": LeakyBucket}
 
-POLICIES = {"sliding_log": _sliding_log, "sliding_counter": _sliding_counter,
-            "token_bucket": _token_bucket, "leaky_bucket": _leaky_bucket}
+
+def fold_policy(policy: str, times, window_s: int = 600, limit: int = 5) -> list[bool]:
+    """Decisions of ``policy`` for one key's event times (seconds, in order)."""
+    state = POLICIES[policy](window_s, limit)
+    return [state.admit(t) for t in times]
 
 # Seconds without events after which every policy's state equals its start
 # state, for windows up to ``RESET_GAP_S / 2``: two windows cover the sliding
@@ -108,23 +127,34 @@ def sequential_quota(events: DataFrame, policy: str, key: str, ts: str, tie: str
     """Admit or reject each event by a sequential ``policy`` per key.
 
     Events of a key are ordered by ``ts`` then ``tie``; the key's first event
-    starts the state.
+    starts the state. Segments (cut at gaps that reset every policy) are
+    hash-partitioned and sorted, then one pandas pass per partition folds the
+    rows in order, starting a fresh state at each segment.
     """
-    fold = POLICIES[policy]
+    cls = POLICIES[policy]
     gap_us = reset_gap(window_s) * 1_000_000
     w = Window.partitionBy(key).orderBy(ts, tie)
-    us = F.unix_micros(ts)
-    seg = events.withColumn("_us", us).withColumn(
+    seg = events.withColumn("_us", F.unix_micros(ts)).withColumn(
         "_new", F.coalesce(F.col("_us") - F.lag("_us").over(w) >= gap_us, F.lit(True)).cast("int"))
     seg = seg.withColumn("_seg", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    schema = ", ".join(f"{n} {t}" for n, t in events.dtypes) + ", admitted boolean"
+    ordered = (seg.repartition(key, "_seg")
+                  .sortWithinPartitions(key, "_seg", "_us", tie)
+                  .drop("_new"))
     cols = events.columns
+    schema = ", ".join(f"{n} {t}" for n, t in events.dtypes) + ", admitted boolean"
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_us", tie], kind="mergesort")
-        secs = (pdf["_us"].to_numpy() / 1e6).tolist()
-        out = pdf[cols].copy()
-        out["admitted"] = fold(secs, window_s, limit)
-        return out
-
-    return seg.groupBy(key, "_seg").applyInPandas(run, schema)
+    def run(batches):
+        current, state = None, None
+        for pdf in batches:
+            keys = list(zip(pdf[key].tolist(), pdf["_seg"].tolist()))
+            secs = (pdf["_us"].to_numpy() / 1e6).tolist()
+            decisions = []
+            for k, t in zip(keys, secs):
+                if k != current:
+                    current, state = k, cls(window_s, limit)
+                decisions.append(state.admit(t))
+            out = pdf[cols].copy()
+            out["admitted"] = decisions
+            yield out
+
+    return ordered.mapInPandas(run, schema)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsframe.functions.fingerprint import class_id, fingerprint
+from opsframe.functions.fingerprint import class_id, fingerprint, with_fingerprint
 from opsframe.plans.common import distinct_by, join_small, materialize, utc_day
 from opsframe.plans.quantiles import bucketed_stats, interpolated_quantiles
 
@@ -27,15 +27,15 @@ def classified_events(log: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
     shuffle.
     """
     keep = ["event_id", *[c for c in cols if c not in ("event_id", "class_id")]]
-    return distinct_by(
-        log.select(*keep, class_id(fingerprint(F.col("sql_text"))).alias("class_id")),
-        ["event_id"])
+    src = [*keep] if "sql_text" in keep else [*keep, "sql_text"]
+    classified = with_fingerprint(log.select(*src)).select(*keep, "class_id")
+    return distinct_by(classified, ["event_id"])
 
 
 def fingerprint_queries(log: DataFrame) -> DataFrame:
     """One row per distinct event: ``event_id, fingerprint, class_id``."""
-    fp = log.select("event_id", fingerprint(F.col("sql_text")).alias("fingerprint"))
-    return (distinct_by(fp, ["event_id"])
+    fp = with_fingerprint(log.select("event_id", "sql_text"), id_col=None)
+    return (distinct_by(fp.select("event_id", "fingerprint"), ["event_id"])
             .withColumn("class_id", class_id(F.col("fingerprint"))))
 
 
