@@ -246,3 +246,19 @@ def schema_copy(spark: SparkSession, base: str) -> DataFrame:
     return caught.select(KEY, "email", "full_name", "status",
                          (F.col("balance") * 100).cast("long").alias("balance_cents"),
                          "updated_at")
+
+
+def shard_report(spark: SparkSession, base: str, shards: int = 8) -> DataFrame:
+    """Accounts per shard under the range and the hash scheme, with shares."""
+    from opsframe.operators.sharding import assign_shards, shard_skew
+    return shard_skew(assign_shards(_primary(spark, base).select(KEY), KEY, shards), shards)
+
+
+RING_BEFORE = ("node-a", "node-b", "node-c")
+RING_AFTER = ("node-a", "node-b", "node-c", "node-d")
+
+
+def ring_rebalance_report(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts that move when node-d joins a 100-virtual-node ring."""
+    from opsframe.operators.sharding import ring_moves
+    return ring_moves(_primary(spark, base).select(KEY), KEY, RING_BEFORE, RING_AFTER)

@@ -179,3 +179,36 @@ def test_routing_patterns(spark):
     assert got == [(1, "audit", "account.delete.none"), (1, "erasure", "account.delete.none"),
                    (2, "audit", "account.update.closed"), (2, "closing", "account.update.closed"),
                    (3, "audit", "account.insert.active"), (4, "audit", "account.update.none")]
+
+
+def test_ring_moves_brute_force(spark, primary):
+    import bisect
+    import hashlib
+    from opsframe.operators.sharding import ring_moves
+
+    def owner(nodes, h):
+        ring = sorted((hashlib.md5(f"{n}#{i}".encode()).hexdigest(), n) for n in nodes for i in range(100))
+        pos = [p for p, _ in ring]
+        i = bisect.bisect_right(pos, h)
+        return ring[i % len(ring)][1]
+
+    before, after = ("node-a", "node-b", "node-c"), ("node-a", "node-b", "node-c", "node-d")
+    want = {}
+    for r in primary.select("account_id").collect():
+        h = hashlib.md5(str(r.account_id).encode()).hexdigest()
+        a, b = owner(before, h), owner(after, h)
+        if a != b:
+            want[r.account_id] = (a, b)
+    got = {r.account_id: (r.before, r.after)
+           for r in ring_moves(primary.select("account_id"), "account_id", before, after).collect()}
+    assert got == want
+    assert all(b == "node-d" for _, b in got.values())
+
+
+def test_shard_shares(spark, primary):
+    from opsframe.operators.sharding import assign_shards, shard_skew
+    rows = shard_skew(assign_shards(primary.select("account_id"), "account_id")).collect()
+    for scheme in ("range", "hash"):
+        sub = [r for r in rows if r.scheme == scheme]
+        assert len(sub) == 8 and abs(sum(r.share for r in sub) - 1) < 1e-9
+    assert all(abs(r.share - 0.125) <= 0.02 for r in rows if r.scheme == "hash")
