@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from opsframe.plans.quantiles import interpolated_quantiles, nearest_rank_quantiles
 
-STRING_TOKEN = r'"(?:[^"\\]|\\.)*"\s*:?'
+STRING_TOKEN = r'"[^"\\]*(?:\\.[^"\\]*)*"\s*:?'
 
 
 def member_names(json_text: Column) -> Column:

@@ -37,7 +37,7 @@ def read_log_files(spark: SparkSession, path: str, host_from_name: str | None =
     Each file is read whole so its lines keep their order (rotated log files
     are bounded in size).
     """
-    files = spark.read.option("wholetext", True).text(path).withColumn(
+    files = spark.read.text(path, wholetext=True).withColumn(
         "file_name", F.input_file_name())
     lines = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
     out = lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
