@@ -262,3 +262,106 @@ def ring_rebalance_report(spark: SparkSession, base: str) -> DataFrame:
     """Accounts that move when node-d joins a 100-virtual-node ring."""
     from opsframe.operators.sharding import ring_moves
     return ring_moves(_primary(spark, base).select(KEY), KEY, RING_BEFORE, RING_AFTER)
+
+
+# DuckDB statements of what some of these jobs return, over the tables
+# registered as views under their names.
+BACKFILLED_BALANCES_SQL = """
+SELECT r.account_id, r.email, r.display_name, r.status,
+       COALESCE(r.balance, p.balance) AS balance, r.created_at, r.updated_at, r.notes, r.region
+FROM accounts_replica r LEFT JOIN accounts_primary p USING (account_id)
+"""
+
+ERASED_ACCOUNTS_SQL = """
+WITH s AS (SELECT DISTINCT account_id FROM account_changes WHERE op = 'delete')
+SELECT p.account_id,
+       CASE WHEN s.account_id IS NOT NULL THEN 'erased-' || p.account_id || '@invalid' ELSE p.email END AS email,
+       CASE WHEN s.account_id IS NOT NULL THEN 'erased' ELSE p.display_name END AS display_name,
+       p.status, p.balance, p.created_at, p.updated_at,
+       CASE WHEN s.account_id IS NOT NULL THEN NULL ELSE p.notes END AS notes, p.region
+FROM accounts_primary p LEFT JOIN s USING (account_id)
+"""
+
+REPLICA_ORPHANS_SQL = """
+SELECT 'not_exists' AS form, account_id FROM accounts_replica r
+WHERE NOT EXISTS (SELECT 1 FROM accounts_primary p WHERE p.account_id = r.account_id)
+UNION ALL
+SELECT 'not_in' AS form, account_id FROM accounts_replica
+WHERE email NOT IN (SELECT email FROM accounts_primary)
+"""
+
+DELETED_ACCOUNTS_SQL = """
+SELECT account_id, email, status FROM accounts_primary p
+WHERE EXISTS (SELECT 1 FROM account_changes c WHERE c.account_id = p.account_id AND c.op = 'delete')
+"""
+
+ACCOUNT_CHANGE_COUNTS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM account_changes),
+     a AS (SELECT account_id, count(*) AS changes, max(ts) AS last_change FROM c GROUP BY account_id)
+SELECT p.account_id, p.status, COALESCE(a.changes, 0) AS changes, a.last_change
+FROM accounts_primary p LEFT JOIN a USING (account_id)
+"""
+
+BALANCE_ROLLUP_SQL = """
+SELECT CASE WHEN grouping(region) = 1 THEN '(all)' ELSE COALESCE(region, '(none)') END AS region_label,
+       CASE WHEN grouping(status) = 1 THEN '(all)' ELSE COALESCE(status, '(none)') END AS status_label,
+       count(*) AS accounts, sum(balance) AS balance
+FROM accounts_primary GROUP BY ROLLUP (region, status)
+"""
+
+BALANCE_WINDOWS_SQL = """
+SELECT account_id, region, balance,
+       rank() OVER w AS rank, row_number() OVER w AS row_number,
+       sum(balance) OVER (PARTITION BY region) AS region_total,
+       lag(balance) OVER w AS prev_balance
+FROM accounts_primary
+WINDOW w AS (PARTITION BY region ORDER BY balance DESC, account_id)
+"""
+
+ACCOUNT_PAGES_SQL = """
+SELECT 'keyset' AS page, account_id, status, row_number() OVER (ORDER BY status, account_id) AS position
+FROM (SELECT account_id, status FROM accounts_primary
+      WHERE (status, account_id) > ('active', 500) ORDER BY status, account_id LIMIT 50)
+UNION ALL
+SELECT 'offset' AS page, account_id, status, row_number() OVER (ORDER BY status, account_id) AS position
+FROM (SELECT account_id, status FROM accounts_primary ORDER BY status, account_id LIMIT 50 OFFSET 100)
+"""
+
+PROJECTION_DIFFERENCES_SQL = """
+(SELECT DISTINCT account_id, email, status, 'primary' AS side FROM accounts_primary
+ EXCEPT SELECT account_id, email, status, 'primary' FROM accounts_replica)
+UNION ALL
+(SELECT DISTINCT account_id, email, status, 'replica' AS side FROM accounts_replica
+ EXCEPT SELECT account_id, email, status, 'replica' FROM accounts_primary)
+"""
+
+CONFLICT_WINNERS_SQL = """
+SELECT COALESCE(p.account_id, r.account_id) AS account_id,
+       CASE WHEN r.account_id IS NULL THEN 'primary' WHEN p.account_id IS NULL THEN 'replica'
+            WHEN epoch_us(p.updated_at) - epoch_us(r.updated_at) >= 1000000 THEN 'primary'
+            WHEN epoch_us(r.updated_at) - epoch_us(p.updated_at) >= 1000000 THEN 'replica'
+            ELSE 'none' END AS winner,
+       p.updated_at AS src_updated_at, r.updated_at AS dst_updated_at
+FROM accounts_primary p FULL JOIN accounts_replica r USING (account_id)
+WHERE p.account_id IS NULL OR r.account_id IS NULL
+   OR p.email IS DISTINCT FROM r.email OR p.display_name IS DISTINCT FROM r.display_name
+   OR p.status IS DISTINCT FROM r.status OR p.balance IS DISTINCT FROM r.balance
+   OR p.created_at IS DISTINCT FROM r.created_at OR p.updated_at IS DISTINCT FROM r.updated_at
+   OR p.notes IS DISTINCT FROM r.notes OR p.region IS DISTINCT FROM r.region
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'accounts_primary' AS table_name, 'duplicate_key' AS rule,
+       (SELECT count(*) - count(DISTINCT account_id) FROM accounts_primary) AS violations
+UNION ALL SELECT 'accounts_replica', 'duplicate_key',
+       (SELECT count(*) - count(DISTINCT account_id) FROM accounts_replica)
+UNION ALL SELECT 'accounts_primary', 'null_balance', (SELECT count(*) FROM accounts_primary WHERE balance IS NULL)
+UNION ALL SELECT 'accounts_replica', 'null_balance', (SELECT count(*) FROM accounts_replica WHERE balance IS NULL)
+UNION ALL SELECT 'accounts_primary', 'bad_status',
+       (SELECT count(*) FROM accounts_primary WHERE status IS NULL OR status NOT IN ('active', 'suspended', 'closed'))
+UNION ALL SELECT 'accounts_replica', 'bad_status',
+       (SELECT count(*) FROM accounts_replica WHERE status IS NULL OR status NOT IN ('active', 'suspended', 'closed'))
+UNION ALL SELECT 'account_changes', 'orphan_change',
+       (SELECT count(*) FROM account_changes c WHERE op IN ('update', 'delete')
+          AND NOT EXISTS (SELECT 1 FROM accounts_primary p WHERE p.account_id = c.account_id))
+"""

@@ -144,3 +144,69 @@ def top_keyword_report(spark: SparkSession, base: str) -> DataFrame:
 def clean_clickstream_report(spark: SparkSession, base: str) -> DataFrame:
     """The clickstream deduplicated, trimmed, median-filled and dated."""
     return cs.clean_clickstream(_site(spark, base))
+
+
+# DuckDB statements of what some of these jobs return.
+ACTIVITY_SQL = """
+WITH p AS (SELECT DISTINCT ON (host, poll_ts, conn_id) * FROM session_polls),
+n AS (SELECT host, count(DISTINCT poll_ts) AS polls FROM p GROUP BY host)
+SELECT host, command, state, count(*) AS rows, count(DISTINCT conn_id) AS connections,
+       count(*) / any_value(n.polls) AS per_poll, max(time_s) AS max_time_s
+FROM p JOIN n USING (host) GROUP BY host, command, state
+UNION ALL
+SELECT host, '*', '*', count(*), count(DISTINCT conn_id), count(*) / any_value(n.polls), max(time_s)
+FROM p JOIN n USING (host) GROUP BY host
+"""
+
+KILL_CANDIDATES_SQL = """
+WITH p AS (SELECT DISTINCT ON (host, poll_ts, conn_id) * FROM session_polls),
+m AS (SELECT * FROM p WHERE command = 'Query' AND time_s >= 60
+        AND regexp_matches(info, '^\\s*select', 'i') AND NOT contains(info, 'information_schema')
+        AND user_name <> 'repl' AND command <> 'Binlog Dump')
+SELECT host, poll_ts, arg_max(conn_id, (time_s, -conn_id)) AS conn_id, max(time_s) AS time_s,
+       arg_max(info, (time_s, -conn_id)) AS info, count(*) AS matched
+FROM m GROUP BY host, poll_ts
+"""
+
+LARGE_TABLES_SQL = """
+SELECT host, schema_name, table_name, max(table_rows) AS size,
+       count(*) FILTER (WHERE index_kind <> 'FOREIGN') AS index_count
+FROM index_catalog GROUP BY ALL
+HAVING min(engine) = 'innodb' AND max(table_rows) >= 1000000 AND NOT regexp_matches(table_name, '^audit_log_')
+"""
+
+_SITE_CTE = """
+WITH d AS (SELECT DISTINCT * FROM site_log),
+s AS (SELECT *, lower(trim(keyword)) AS kw FROM d WHERE kind = 'search'
+        AND keyword IS NOT NULL AND lower(trim(keyword)) <> '')
+"""
+
+KEYWORD_FUNNEL_SQL = _SITE_CTE + """,
+c AS (SELECT kw, count(*) FILTER (WHERE search_status IN ('Hit', 'NotFound')) AS searches,
+             count(*) FILTER (WHERE search_status = 'LinkCtg') AS link_ctg,
+             count(*) FILTER (WHERE search_status = 'Link') AS links FROM s GROUP BY kw),
+v AS (SELECT s.kw, count(DISTINCT (p.session_id, p.product_code))
+                FILTER (WHERE p.product_code IS NOT NULL) AS conversions
+      FROM s JOIN d p ON p.kind = 'pick' AND p.session_id = s.session_id AND p.referer_url = s.page_url
+      WHERE s.search_status IN ('Link', 'LinkCtg') GROUP BY s.kw)
+SELECT c.kw AS keyword, searches, link_ctg, links, COALESCE(conversions, 0) AS conversions
+FROM c LEFT JOIN v USING (kw)
+"""
+
+LATEST_SEARCH_SQL = _SITE_CTE + """
+SELECT session_id, access_ts, keyword, search_status FROM s
+QUALIFY access_ts = max(access_ts) OVER (PARTITION BY session_id)
+"""
+
+TOP_KEYWORDS_SQL = _SITE_CTE + """,
+c AS (SELECT CAST(access_ts AS DATE) AS day, kw AS keyword, count(*) AS searches
+      FROM s WHERE search_status IN ('Hit', 'NotFound') GROUP BY 1, 2),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY day ORDER BY searches DESC) AS rank FROM c)
+SELECT day, keyword, searches, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 3
+"""
+
+MILLIS_PERCENTILES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM profiler_docs)
+SELECT ns, count(*) AS n, quantile_cont(millis, 0.5) AS p50, quantile_cont(millis, 0.9) AS p90,
+       quantile_cont(millis, 0.99) AS p99 FROM d GROUP BY ns
+"""

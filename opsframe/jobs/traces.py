@@ -88,3 +88,42 @@ def token_bucket_quota(spark: SparkSession, base: str) -> DataFrame:
 def leaky_bucket_quota(spark: SparkSession, base: str) -> DataFrame:
     """Leaky bucket of five, draining whole units at five per ten minutes."""
     return _quota(spark, base, "leaky_bucket")
+
+
+# DuckDB statements of what some of these jobs return.
+_REQUESTS_CTE = """
+WITH s AS (SELECT DISTINCT ON (trace_id, span_id) * FROM spans),
+req AS (SELECT *, (epoch_us(end_ts) - epoch_us(start_ts)) / 1000.0 AS latency_ms,
+               (status = 'ERROR' OR COALESCE(http_status >= 500, false)) AS failed
+        FROM s WHERE kind = 'server' AND end_ts IS NOT NULL)
+"""
+
+GOLDEN_SIGNALS_SQL = _REQUESTS_CTE + """
+SELECT service, date_trunc('hour', start_ts) AS window_start, count(*) AS requests,
+       count(*) FILTER (WHERE failed) AS errors, (count(*) FILTER (WHERE failed)) / count(*) AS error_rate,
+       quantile_cont(latency_ms, 0.5) AS p50, quantile_cont(latency_ms, 0.95) AS p95,
+       quantile_cont(latency_ms, 0.99) AS p99
+FROM req GROUP BY ALL
+"""
+
+SLO_BUDGET_SQL = _REQUESTS_CTE + """, d AS (
+  SELECT service, CAST(start_ts AS DATE) AS day, count(*) AS total,
+         count(*) FILTER (WHERE NOT failed) AS good FROM req GROUP BY ALL)
+SELECT service, day, total, good, good / total AS sli, (1 - good / total) / 0.01 AS budget_spent,
+       sum(good) OVER w / sum(total) OVER w AS rolling_sli
+FROM d WINDOW w AS (PARTITION BY service ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+"""
+
+SERVICE_EDGES_SQL = """
+WITH s AS (SELECT DISTINCT ON (trace_id, span_id) * FROM spans)
+SELECT p.service AS caller, c.service AS callee, count(*) AS calls,
+       count(*) FILTER (WHERE c.status = 'ERROR') AS errors
+FROM s c JOIN s p ON c.trace_id = p.trace_id AND c.parent_span_id = p.span_id
+WHERE c.service <> p.service GROUP BY ALL
+"""
+
+TENANT_VIEW_SQL = """
+WITH s AS (SELECT DISTINCT ON (trace_id, span_id) * FROM spans)
+SELECT trace_id, span_id, service, name FROM s
+WHERE trace_id IN (SELECT trace_id FROM s WHERE parent_span_id IS NULL AND client_id = 'tenant-0003')
+"""

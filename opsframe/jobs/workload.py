@@ -119,3 +119,44 @@ def events_with_classes(spark: SparkSession, base: str) -> DataFrame:
 
 def first_seen_bounds(df: DataFrame) -> DataFrame:
     return df.agg(F.min("ts"), F.max("ts"))
+
+
+# DuckDB statements of what some of these jobs return.
+_EVENTS_CTE = "WITH e AS (SELECT DISTINCT ON (event_id) * FROM query_log)\n"
+
+REPEATED_STATEMENTS_SQL = _EVENTS_CTE + """
+SELECT host, sql_text, count(*) AS n, count(DISTINCT thread_id) AS distinct_threads
+FROM e GROUP BY host, sql_text HAVING count(*) >= 100
+"""
+
+BUSIEST_CLIENTS_SQL = _EVENTS_CTE + """
+SELECT client_host, n, total, CAST(row_number() OVER (ORDER BY n DESC, client_host) AS INTEGER) AS rank
+FROM (SELECT client_host, count(*) AS n, sum(query_time) AS total FROM e
+      WHERE client_host IS NOT NULL GROUP BY client_host ORDER BY n DESC, client_host LIMIT 10)
+"""
+
+RUNNING_TOTALS_SQL = _EVENTS_CTE + """, d AS (
+  SELECT host, CAST(ts AS DATE) AS day, count(*) AS calls, sum(query_time) AS time FROM e GROUP BY ALL)
+SELECT host, day, calls, time,
+       sum(calls) OVER (PARTITION BY host ORDER BY day) AS cum_calls,
+       sum(time) OVER (PARTITION BY host ORDER BY day) AS cum_time
+FROM d
+"""
+
+SLOW_STATEMENTS_SQL = _EVENTS_CTE + """
+SELECT event_id, host, db, user_name, query_time FROM e
+WHERE query_time >= 1.0 AND (db IN ('shop', 'billing') OR db IS NULL)
+  AND user_name IS DISTINCT FROM 'monitor'
+"""
+
+SCHEMA_PIVOT_SQL = _EVENTS_CTE + """
+SELECT host, count(*) FILTER (WHERE db = 'shop') AS shop, count(*) FILTER (WHERE db = 'billing') AS billing,
+       count(*) FILTER (WHERE db = 'auth') AS auth, count(*) FILTER (WHERE db = 'reports') AS reports,
+       count(*) FILTER (WHERE db IS NULL) AS no_db
+FROM e GROUP BY host
+"""
+
+TIME_SLICE_SQL = _EVENTS_CTE + """
+SELECT event_id, ts, host, sql_text FROM e
+WHERE ts >= TIMESTAMPTZ '2024-03-08 12:00:00+00' AND ts < TIMESTAMPTZ '2024-03-10 00:00:00+00'
+"""
