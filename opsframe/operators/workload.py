@@ -56,8 +56,10 @@ def query_digest(log: DataFrame) -> DataFrame:
     query time; first and last seen; the worst event (largest query_time, then
     later ts, then larger event_id) and its text; the fingerprint.
     """
-    ev = classified_events(log, ["ts", "query_time", "lock_time",
-                                 "rows_examined", "rows_sent"])
+    # The narrow events feed two aggregations that prune different columns,
+    # so Spark cannot share the scan between them; write them once.
+    ev = materialize(classified_events(log, ["ts", "query_time", "lock_time",
+                                             "rows_examined", "rows_sent"]), "digest_events")
     agg = ev.groupBy("class_id").agg(
         F.count(F.lit(1)).alias("calls"),
         F.sum("query_time").alias("total"),

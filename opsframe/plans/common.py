@@ -2,8 +2,8 @@
 
 * ``distinct_by``: one row per key where the input promises that rows with an
   equal key are copies (re-read log records, redelivered messages).
-* ``materialize``: cut lineage by checkpointing into the shared folder, so a
-  small intermediate result is computed once, its size is known, and a lost
+* ``materialize``: cut lineage by writing a table into the shared folder, so
+  an intermediate result is computed once, its size is known, and a lost
   executor does not force recomputation from the raw scan.
 * ``join_small``: broadcast the small side of a join only after checking its
   row count, and fall back to a shuffle join beyond the limit.
@@ -29,9 +29,18 @@ def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut lineage."""
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the shared checkpoint
+    folder and read it back, cutting lineage.
+
+    Writing Parquet computes the plan a single time (an eager RDD checkpoint
+    would compute it twice unless cached), stores it columnar, and leaves a
+    table any executor can re-read after a failure.
+    """
+    from opsframe.session import run_dir
+    path = f"{run_dir(df.sparkSession, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
