@@ -117,16 +117,23 @@ def read_json_logs(spark: SparkSession, path: str, schema: str,
                    min_level: str = "INFO") -> tuple[DataFrame, DataFrame]:
     """``(records, corrupt)`` of JSON-lines service logs read with a declared
     schema: records at or above ``min_level``, and the raw text of lines
-    that are not valid records, routed aside."""
-    raw = (spark.read.schema(f"{schema}, _corrupt_record string")
-                .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
-                .json(path).withColumn("file_name", F.input_file_name()))
+    that are not valid records, routed aside.
+
+    Lines are read as text and parsed with ``from_json`` in permissive mode,
+    so a bad line becomes a corrupt-record value instead of failing the job."""
+    lines = (spark.read.text(path).withColumn("file_name", F.input_file_name())
+                  .where(F.trim("value") != ""))
+    parsed = lines.withColumn("_r", F.from_json(
+        "value", f"{schema}, _corrupt_record string",
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}))
+    raw = parsed.select("file_name", "value", "_r.*")
     rank = F.lit(None).cast("int")
     for name, v in LEVELS.items():
         rank = F.when(F.upper("level") == name, F.lit(v)).otherwise(rank)
     good = (raw.where(F.col("_corrupt_record").isNull())
-               .where(rank >= LEVELS[min_level.upper()]).drop("_corrupt_record"))
-    bad = raw.where(F.col("_corrupt_record").isNotNull()).select("file_name", "_corrupt_record")
+               .where(rank >= LEVELS[min_level.upper()]).drop("_corrupt_record", "value"))
+    bad = (raw.where(F.col("_corrupt_record").isNotNull())
+              .select("file_name", F.col("value").alias("_corrupt_record")))
     return good, bad
 
 
@@ -155,7 +162,7 @@ def read_binlog_text(lines: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.when(~is_meta, F.struct("line_no", "line")))).alias("_body"))
     h = lambda i: F.regexp_extract("_h", BINLOG_HEAD, i)
     sql = F.regexp_replace(F.array_join(F.transform("_body", lambda x: x["line"]), "\n"),
-                           r"\s*/\*!\*/;\s*$", "")
+                           r"(?:\s*/\*!\*/;)?[\r\n]*$", "")
     return (ev.where(F.col("_h").isNotNull())
               .select("file_name", F.col("pos").cast("long").alias("pos"),
                       h(2).cast("long").alias("server_id"), h(3).cast("long").alias("end_log_pos"),
