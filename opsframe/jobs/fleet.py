@@ -210,3 +210,29 @@ WITH d AS (SELECT DISTINCT * FROM profiler_docs)
 SELECT ns, count(*) AS n, quantile_cont(millis, 0.5) AS p50, quantile_cont(millis, 0.9) AS p90,
        quantile_cont(millis, 0.99) AS p99 FROM d GROUP BY ns
 """
+
+SERIES_FUNNEL_SQL = _SITE_CTE + """,
+k AS (SELECT * FROM s WHERE series_code IS NOT NULL),
+l AS (SELECT kw, series_code, count(*) AS links FROM k
+      WHERE search_status IN ('Link', 'LinkCtg') GROUP BY ALL),
+t AS (SELECT k.kw, k.series_code, count(DISTINCT k.session_id) AS tab_sessions FROM k
+      JOIN d x ON x.kind = 'tab' AND x.tab_name = 'cad' AND x.session_id = k.session_id
+       AND x.series_code = k.series_code
+      WHERE k.search_status IN ('Link', 'LinkCtg') GROUP BY ALL),
+v AS (SELECT k.kw, k.series_code, count(DISTINCT (p.session_id, p.product_code))
+             FILTER (WHERE p.product_code IS NOT NULL) AS conversions FROM k
+      JOIN d p ON p.kind = 'pick' AND p.session_id = k.session_id AND p.referer_url = k.page_url
+      WHERE k.search_status IN ('Link', 'LinkCtg') GROUP BY ALL)
+SELECT l.kw AS keyword, l.series_code, links, COALESCE(tab_sessions, 0) AS tab_sessions,
+       COALESCE(conversions, 0) AS conversions
+FROM l LEFT JOIN t USING (kw, series_code) LEFT JOIN v USING (kw, series_code)
+"""
+
+ATTRIBUTION_SQL = _SITE_CTE + """,
+srow AS (SELECT row_number() OVER () AS sid, * FROM s WHERE search_status = 'Link'),
+prow AS (SELECT row_number() OVER () AS pid, * FROM d WHERE kind = 'pick')
+SELECT s.kw AS keyword, s.series_code, p.product_code, count(DISTINCT (s.sid, p.pid)) AS matches
+FROM srow s JOIN prow p ON p.session_id = s.session_id
+ AND (p.series_code = s.series_code OR p.referer_url = s.page_url)
+GROUP BY ALL
+"""
