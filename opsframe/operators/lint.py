@@ -49,15 +49,48 @@ LINT_RULES: tuple[tuple[str, str, str, str], ...] = (
 
 RISK_ORDER = {"H": 3, "M": 2, "L": 1, "info": 0}
 
+# Words a rule's pattern cannot match without; a rule's regex runs only on
+# statements containing one of them (an empty tuple means always).
+RULE_NEEDS = {
+    "multi_valued_attribute": ("varchar", "text"), "self_reference": ("parent_id",),
+    "no_primary_key": ("create table",), "generic_id_key": ("create table",),
+    "no_foreign_key": ("create table",), "attribute_value_table": ("create table",),
+    "numbered_names": ("create table",), "imprecise_type": ("float", "real", "double"),
+    "values_in_definition": ("enum", "check"), "file_paths": ("path", "file"),
+    "too_many_indexes": ("index", "key"), "index_column_order": ("create",),
+    "select_star": ("select",), "join_without_equality": ("join", ","),
+    "null_comparison": ("null",), "not_null_usage": ("null",),
+    "string_concatenation": ("||", "concat"), "group_by": ("group",), "random_order": ("rand",),
+    "leading_wildcard": ("like",), "long_statement": (), "many_joins": ("join",),
+    "many_distincts": ("distinct",), "implicit_insert_columns": ("insert",),
+    "having_clause": ("having",), "nested_selects": ("select",), "or_condition": (" or ",),
+    "union_usage": ("union",), "distinct_with_join": ("distinct",),
+    "readable_password": ("identified", "password"),
+}
+
 
 def lint_findings(statements: DataFrame, sql_col: str = "sql_text", id_col: str = "event_id",
                   rules: Sequence[tuple] = LINT_RULES, min_risk: str = "info") -> DataFrame:
     """One row per statement and rule that fires, with the match count."""
-    norm = F.regexp_replace(F.lower(F.col(sql_col)), r"\s+", " ")
+    # The normalised text is its own projected column, computed once per row
+    # and read by every rule.
+    statements = statements.withColumn(
+        "_norm", F.regexp_replace(F.lower(F.col(sql_col)), r"\s+", " "))
+    norm = F.col("_norm")
     keep = [r for r in rules if RISK_ORDER[r[2]] >= RISK_ORDER[min_risk]]
+
+    def count(rid, pat):
+        needs = RULE_NEEDS.get(rid, ())
+        n = F.regexp_count(norm, F.lit(pat))
+        if not needs:
+            return n
+        guard = F.lit(False)
+        for word in needs:
+            guard = guard | norm.contains(word)
+        return F.when(guard, n).otherwise(F.lit(0))
+
     hits = F.array(*[F.struct(F.lit(rid).alias("rule"), F.lit(grp).alias("group"),
-                              F.lit(risk).alias("risk"),
-                              F.regexp_count(norm, F.lit(pat)).alias("matches"))
+                              F.lit(risk).alias("risk"), count(rid, pat).alias("matches"))
                      for rid, grp, risk, pat in keep])
     return (statements.select(id_col, F.explode(F.filter(hits, lambda h: h["matches"] > 0)).alias("_h"))
                       .select(id_col, "_h.*"))
