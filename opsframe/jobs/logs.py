@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsframe.functions.fingerprint import class_id, fingerprint
+from opsframe.functions.fingerprint import with_fingerprint
 from opsframe.operators import textlogs as tl
 from opsframe.operators import workload as wl
 from opsframe.plans.quantiles import interpolated_quantiles
@@ -36,9 +36,7 @@ def slow_log_digest(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "slow_log_digest")
     events, rejects = ql.read_slow_log(_lines(spark, base))
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    ev = (events.where(F.col("sql_text").isNotNull())
-                .withColumn("fingerprint", fingerprint(F.col("sql_text")))
-                .withColumn("class_id", class_id(F.col("fingerprint"))))
+    ev = with_fingerprint(events.where(F.col("sql_text").isNotNull()))
     ev.write.mode("overwrite").parquet(f"{out}/events")
     ev = spark.read.parquet(f"{out}/events")
     agg = ev.groupBy("class_id").agg(

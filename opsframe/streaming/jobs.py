@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsframe.functions.fingerprint import class_id, fingerprint
+from opsframe.functions.fingerprint import with_fingerprint
 from opsframe.operators import changes as ch
 from opsframe.streaming.sinks import (VersionedSink, append_fold, read_latest,
                                       replace_fold, run_until_caught_up, upsert_fold,
@@ -121,9 +121,8 @@ def hourly_class_digest(spark: SparkSession, stream: DataFrame, root: str,
                         delay: str = "7 hours") -> DataFrame:
     """Per class and hour: calls, total and max query time, kept current;
     repeated events within the delay count once."""
-    s = (with_event_time(stream, "ts").withWatermark("ts", delay)
-         .dropDuplicatesWithinWatermark(["event_id"])
-         .withColumn("class_id", class_id(fingerprint(F.col("sql_text")))))
+    s = with_fingerprint(with_event_time(stream, "ts").withWatermark("ts", delay)
+                         .dropDuplicatesWithinWatermark(["event_id"]))
     agg = (s.groupBy("class_id", F.window("ts", "1 hour"))
             .agg(F.count(F.lit(1)).alias("calls"), F.sum("query_time").alias("total"),
                  F.max("query_time").alias("max"))

@@ -55,3 +55,17 @@ def test_null_and_class_id(spark):
     assert cid[1].c == cid[2].c and len(cid[1].c) == 32 and cid[1].c == cid[1].c.upper()
     import hashlib
     assert cid[1].c == hashlib.md5(b"commit").hexdigest().upper()
+
+
+def test_staged_and_nested_agree_on_real_statements(spark, data_root):
+    import os
+    from opsframe.functions.fingerprint import with_fingerprint
+    from opsframe.sources.tables import read_table
+    for scale in ("sf0.01", "odd"):
+        log = read_table(spark, os.path.join(data_root, scale), "query_log").select(
+            "event_id", "sql_text").dropDuplicates(["event_id"])
+        staged = {r.event_id: r.fingerprint
+                  for r in with_fingerprint(log, id_col=None).select("event_id", "fingerprint").collect()}
+        nested = {r.event_id: r.f
+                  for r in log.select("event_id", fingerprint(F.col("sql_text")).alias("f")).collect()}
+        assert staged == nested
