@@ -236,3 +236,11 @@ FROM srow s JOIN prow p ON p.session_id = s.session_id
  AND (p.series_code = s.series_code OR p.referer_url = s.page_url)
 GROUP BY ALL
 """
+
+
+def busy_session_report(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions running a query for at least 30 seconds, other than
+    monitoring users' and information-schema statements, with reasons."""
+    return se.match_sessions(read_table(spark, base, "session_polls"), busy_s=30,
+                             match={"info": r"(?i)^\s*(select|update|delete|insert)"},
+                             ignore={"user_name": "^monitor$", "info": "(?i)information_schema"})

@@ -128,3 +128,16 @@ def duplicate_key_rows(df: DataFrame, key: str) -> DataFrame:
     return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") > 1)
               .select(key, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")))
+
+
+def set_union(a: DataFrame, b: DataFrame, keep_all: bool = False) -> DataFrame:
+    """``UNION ALL`` when ``keep_all``, else ``UNION`` (distinct rows);
+    columns are matched by name."""
+    u = a.unionByName(b)
+    return u if keep_all else u.distinct()
+
+
+def set_intersect(a: DataFrame, b: DataFrame, keep_all: bool = False) -> DataFrame:
+    """Rows present in both inputs (``INTERSECT`` or ``INTERSECT ALL``)."""
+    b = b.select(*a.columns)
+    return a.intersectAll(b) if keep_all else a.intersect(b)

@@ -92,3 +92,37 @@ def activity_summary(polls: DataFrame) -> DataFrame:
         "host", F.when(total, "*").otherwise(F.col("command")).alias("command"),
         F.when(total, "*").otherwise(F.col("state")).alias("state"),
         "rows", "connections", (F.col("rows") / F.col("_polls")).alias("per_poll"), "max_time_s")
+
+
+# Fields a session-match rule may test, as in a process list.
+MATCH_FIELDS = ("user_name", "client_host", "db", "command", "state", "info", "host")
+
+
+def match_sessions(polls: DataFrame, busy_s: int | None = None, idle_s: int | None = None,
+                   match: dict[str, str] | None = None, ignore: dict[str, str] | None = None,
+                   skip_replication: bool = True) -> DataFrame:
+    """Sessions of each poll that match a spec, with the reasons they match.
+
+    ``busy_s``: a query running at least that long; ``idle_s``: a sleeping
+    connection idle at least that long; ``match`` and ``ignore`` map fields
+    to Java regexes. A session matches when every given test holds and no
+    ignore pattern hits (ignore wins). Replication threads are skipped.
+    """
+    p = distinct_polls(polls)
+    reasons, ok = [], F.lit(True)
+    if busy_s is not None:
+        t = (F.col("command") == "Query") & (F.col("time_s") >= busy_s)
+        ok, reasons = ok & t, reasons + [F.when(t, F.lit(f"busy>={busy_s}s"))]
+    if idle_s is not None:
+        t = (F.col("command") == "Sleep") & (F.col("time_s") >= idle_s)
+        ok, reasons = ok & t, reasons + [F.when(t, F.lit(f"idle>={idle_s}s"))]
+    for field, pattern in (match or {}).items():
+        t = F.coalesce(F.col(field).rlike(pattern), F.lit(False))
+        ok, reasons = ok & t, reasons + [F.when(t, F.lit(f"{field}~{pattern}"))]
+    for field, pattern in (ignore or {}).items():
+        ok = ok & ~F.coalesce(F.col(field).rlike(pattern), F.lit(False))
+    if skip_replication:
+        ok = ok & ~F.coalesce(F.col("command").isin("Binlog Dump", "Binlog Dump GTID"), F.lit(False))
+    return (p.where(ok)
+             .withColumn("reasons", F.array_compact(F.array(*reasons)) if reasons
+                         else F.array().cast("array<string>")))

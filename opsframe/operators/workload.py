@@ -349,9 +349,10 @@ def event_runs(log: DataFrame) -> DataFrame:
     Within each host and thread, events are ordered by ts then event_id and a
     run is a maximal stretch with equal class_id.
     """
-    from opsframe.plans.sequences import islands
+    from opsframe.plans.sequences import islands_blocked
     ev = classified_events(log, ["host", "thread_id", "ts", "query_time"])
-    runs = islands(ev, ["host", "thread_id"], ["ts", "event_id"], ["class_id"])
+    runs = islands_blocked(ev, ["host", "thread_id"], ["ts", "event_id"], ["class_id"],
+                           F.to_date("ts"))
     return runs.groupBy("host", "thread_id", "_run").agg(
         F.first("class_id").alias("class_id"),
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),

@@ -18,6 +18,18 @@ def ordered(keys: Sequence[str], order: Sequence[str | Column]):
     return Window.partitionBy(*keys).orderBy(*order)
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on ``keys`` where NULL equals NULL (keys of a window
+    partition may be NULL, and their rows belong together)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
+                             for c in right.columns])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
 def islands(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             values: Sequence[str], run_col: str = "_run") -> DataFrame:
     """Number the runs of equal ``values`` within each key, in ``order``.
@@ -73,9 +85,52 @@ def carry_forward_blocked(df: DataFrame, keys: Sequence[str], pos: str, value: s
     last_in_block = (d.where(F.col(value).isNotNull())
                       .groupBy(*keys, "_blk").agg(F.max_by(value, pos).alias("_blast")))
     across = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = d.select(*keys, "_blk").distinct().join(last_in_block, [*keys, "_blk"], "left")
+    blocks = _join_null_safe(d.select(*keys, "_blk").distinct(), last_in_block, [*keys, "_blk"])
     carried = blocks.select(*keys, "_blk", F.last("_blast", ignorenulls=True).over(across)
                             .alias("_carry"))
-    d = d.join(carried, [*keys, "_blk"], "left")
+    d = _join_null_safe(d, carried, [*keys, "_blk"])
     return (d.withColumn(out, F.coalesce("_local", "_carry"))
              .drop("_blk", "_local", "_carry"))
+
+
+def islands_blocked(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                    values: Sequence[str], block: Column, run_col: str = "_run") -> DataFrame:
+    """``islands`` without one window over a whole key.
+
+    ``block`` is a coarse, order-preserving bucket of ``order`` (for example
+    the day of a timestamp). Windows run within (key, block); the first row
+    of a block takes its predecessor from a small table holding the last row
+    of every block, and a run is named by the ``order`` values of its first
+    row, carried forward the same blocked way. A key holding a third of all
+    rows is therefore spread over as many tasks as it has blocks.
+    """
+    d = df.withColumn("_blk", block)
+    w_in = Window.partitionBy(*keys, "_blk").orderBy(*order)
+    pos = F.struct(*[F.col(c) for c in order])
+    vals = F.struct(*[F.col(v) for v in values])
+    last = (d.groupBy(*keys, "_blk").agg(F.max_by(vals, pos).alias("_lastv"),
+                                          F.max(pos).alias("_lastp")))
+    w_blk = Window.partitionBy(*keys).orderBy("_blk")
+    carried = last.select(*keys, "_blk", F.lag("_lastv").over(w_blk).alias("_prevv"),
+                          F.lag("_lastp").over(w_blk).alias("_prevp"),
+                          F.lag("_blk").over(w_blk).alias("_prevb"))
+    d = _join_null_safe(d, carried, [*keys, "_blk"])
+    first_in_block = F.row_number().over(w_in) == 1
+    changed = F.lit(False)
+    for v in values:
+        prev = F.when(first_in_block, F.col(f"_prevv.{v}")).otherwise(F.lag(v).over(w_in))
+        changed = changed | ~F.col(v).eqNullSafe(prev)
+    start = F.when(first_in_block & F.col("_prevv").isNull(), True).otherwise(changed)
+    d = d.withColumn("_start", F.when(start, pos))
+    # Run name: the order values of the latest run start at or before the row.
+    local = F.last("_start", ignorenulls=True).over(
+        w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    d = d.withColumn("_local", local)
+    block_last_start = (d.where(F.col("_start").isNotNull()).groupBy(*keys, "_blk")
+                         .agg(F.max("_start").alias("_bls")))
+    blocks = _join_null_safe(d.select(*keys, "_blk").distinct(), block_last_start, [*keys, "_blk"])
+    carry = blocks.select(*keys, "_blk", F.last("_bls", ignorenulls=True).over(
+        w_blk.rowsBetween(Window.unboundedPreceding, -1)).alias("_cs"))
+    d = _join_null_safe(d, carry, [*keys, "_blk"])
+    return (d.withColumn(run_col, F.coalesce("_local", "_cs"))
+             .drop("_blk", "_prevv", "_prevp", "_prevb", "_start", "_local", "_cs"))

@@ -162,3 +162,36 @@ def test_lock_wait_pairs_model(spark, polls):
     got = {(r.host, r.poll_ts, r.conn_id, r.blocking_trx_id): (r.waiting_trx_id, r.wait_s, r.blocking_conn_id)
            for r in se.lock_wait_pairs(polls).collect()}
     assert got == want
+
+
+def test_match_sessions_rules(spark):
+    import datetime as dt
+    t = dt.datetime(2024, 3, 4)
+    rows = [  # made-up process-list rows for the test
+        ("h", t, 1, "app", "c", "shop", "Query", 45, None, "SELECT 1", None, None),
+        ("h", t, 2, "monitor", "c", "shop", "Query", 90, None, "SELECT 2", None, None),
+        ("h", t, 3, "app", "c", "shop", "Query", 10, None, "SELECT 3", None, None),
+        ("h", t, 4, "app", "c", "shop", "Query", 50, None, "select * from information_schema.x", None, None),
+        ("h", t, 5, "repl", "c", None, "Binlog Dump", 9999, None, None, None, None),
+        ("h", t, 6, "app", "c", "shop", "Sleep", 500, None, None, None, None)]
+    schema = ("host string, poll_ts timestamp, conn_id long, user_name string, client_host string, "
+              "db string, command string, time_s long, state string, info string, trx_id string, "
+              "blocked_by array<string>")
+    df = spark.createDataFrame(rows, schema)
+    got = {r.conn_id: list(r.reasons) for r in se.match_sessions(
+        df, busy_s=30, match={"info": "(?i)^select"}, ignore={"user_name": "^monitor$",
+                                                             "info": "(?i)information_schema"}).collect()}
+    assert got == {1: ["busy>=30s", "info~(?i)^select"]}
+    idle = {r.conn_id for r in se.match_sessions(df, idle_s=300).collect()}
+    assert idle == {6}
+
+
+def test_set_union_intersect(spark):
+    from opsframe.operators import relational as rel
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k long, v string")
+    b = spark.createDataFrame([("x", 1), (None, 2), ("y", 3)], "v string, k long")
+    assert sorted(map(tuple, rel.set_union(a, b).collect()), key=str) == sorted(
+        [(1, "x"), (2, None), (3, "y")], key=str)
+    assert rel.set_union(a, b, keep_all=True).count() == 6
+    assert sorted(map(tuple, rel.set_intersect(a, b).collect()), key=str) == sorted([(1, "x"), (2, None)], key=str)
+    assert rel.set_intersect(a, b, keep_all=True).count() == 2
