@@ -45,7 +45,9 @@ def backfill_balances(spark: SparkSession, base: str) -> DataFrame:
 def erased_accounts(spark: SparkSession, base: str, mode: str = "anonymise") -> DataFrame:
     """Accounts with the personal data of deleted subjects anonymised (or,
     in mode 'delete', their rows dropped)."""
-    subjects = (_changes(spark, base).where(F.col("op") == "delete")
+    # Copies of a message do not change the set of subjects, so the filter
+    # reads the raw change table and is pushed into the scan.
+    subjects = (read_table(spark, base, "account_changes").where(F.col("op") == "delete")
                 .select(KEY).distinct().withColumn("_subject", F.lit(True)))
     primary = _primary(spark, base)
     if mode == "delete":
@@ -82,7 +84,8 @@ def replica_orphans(spark: SparkSession, base: str) -> DataFrame:
 
 def deleted_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Accounts with at least one delete change, each once."""
-    deletes = _changes(spark, base).where(F.col("op") == "delete")
+    # A semi join ignores repeated matches, so no deduplication is needed.
+    deletes = read_table(spark, base, "account_changes").where(F.col("op") == "delete")
     return rel.semi_join(_primary(spark, base), deletes, KEY).select(KEY, "email", "status")
 
 
