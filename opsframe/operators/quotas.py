@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsframe.plans.common import distinct_by
+from opsframe.plans.sequences import gap_sessions_blocked
 
 
 def root_requests(spans: DataFrame) -> DataFrame:
@@ -133,13 +134,12 @@ def sequential_quota(events: DataFrame, policy: str, key: str, ts: str, tie: str
     """
     cls = POLICIES[policy]
     gap_us = reset_gap(window_s) * 1_000_000
-    w = Window.partitionBy(key).orderBy(ts, tie)
-    seg = events.withColumn("_us", F.unix_micros(ts)).withColumn(
-        "_new", F.coalesce(F.col("_us") - F.lag("_us").over(w) >= gap_us, F.lit(True)).cast("int"))
-    seg = seg.withColumn("_seg", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # Segment ids (the segment's start time) are cut in day blocks per key, so
+    # a busy client is spread over many tasks before the fold.
+    seg = gap_sessions_blocked(events.withColumn("_us", F.unix_micros(ts)), [key], "_us", tie,
+                               gap_us, 86_400_000_000, "_seg")
     ordered = (seg.repartition(key, "_seg")
-                  .sortWithinPartitions(key, "_seg", "_us", tie)
-                  .drop("_new"))
+                  .sortWithinPartitions(key, "_seg", "_us", tie))
     cols = events.columns
     schema = ", ".join(f"{n} {t}" for n, t in events.dtypes) + ", admitted boolean"
 

@@ -68,7 +68,7 @@ def streaks(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def carry_forward_blocked(df: DataFrame, keys: Sequence[str], pos: str, value: str,
-                          out: str, block: int = 100_000) -> DataFrame:
+                          out: str, block: int = 100_000, tie: Sequence[str] = ()) -> DataFrame:
     """Latest non-NULL ``value`` at or before each row of its key, ordered by
     the integer column ``pos``, without one window over a whole key.
 
@@ -134,3 +134,27 @@ def islands_blocked(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     d = _join_null_safe(d, carry, [*keys, "_blk"])
     return (d.withColumn(run_col, F.coalesce("_local", "_cs"))
              .drop("_blk", "_prevv", "_prevp", "_prevb", "_start", "_local", "_cs"))
+
+
+def gap_sessions_blocked(df: DataFrame, keys: Sequence[str], time_us: str, tie: str,
+                         gap_us: int, block_us: int, out: str = "_seg") -> DataFrame:
+    """Cut each key's rows (ordered by ``time_us`` then ``tie``) into sessions
+    that start at the key's first row or after a pause of at least ``gap_us``
+    microseconds; ``out`` is the start time of the row's session.
+
+    Like the other blocked helpers, windows run within (key, block of
+    ``block_us``); the time of the last row of the previous block comes from a
+    small per-block table, so one busy key does not make one long task.
+    """
+    d = df.withColumn("_blk", F.floor(F.col(time_us) / F.lit(block_us)))
+    w_in = Window.partitionBy(*keys, "_blk").orderBy(time_us, tie)
+    last = d.groupBy(*keys, "_blk").agg(F.max(time_us).alias("_lastt"))
+    w_blk = Window.partitionBy(*keys).orderBy("_blk")
+    carried = last.select(*keys, "_blk", F.lag("_lastt").over(w_blk).alias("_prevt"))
+    d = _join_null_safe(d, carried, [*keys, "_blk"])
+    prev_t = F.when(F.row_number().over(w_in) == 1, F.col("_prevt")).otherwise(
+        F.lag(time_us).over(w_in))
+    start = prev_t.isNull() | (F.col(time_us) - prev_t >= gap_us)
+    d = d.withColumn("_start", F.when(start, F.col(time_us))).drop("_blk", "_prevt")
+    return carry_forward_blocked(d, keys, time_us, "_start", out, block=block_us,
+                                 tie=[tie]).drop("_start")

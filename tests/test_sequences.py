@@ -59,3 +59,25 @@ def test_event_runs_brute_force(spark, small):
                 run.append(r)
     got = {(r.host, r.thread_id, r.start_ts, r.class_id, r.end_ts, r.n) for r in wl.event_runs(log).collect()}
     assert got == want
+
+
+def test_gap_sessions_blocked_model(spark):
+    from opsframe.plans.sequences import gap_sessions_blocked
+    rnd = random.Random(11)
+    rows, t = [], {}
+    for i in range(800):
+        k = "hot" if rnd.random() < 0.7 else rnd.choice(["a", None])
+        t[k] = t.get(k, 0) + rnd.choice([0, 5, 50, 400, 2000])      # repeats, short and long pauses
+        rows.append((k, t[k], f"s{i:04d}"))
+    df = spark.createDataFrame(rows, "k string, us long, tie string")
+    got = {r.tie: r._seg for r in gap_sessions_blocked(df, ["k"], "us", "tie", 1000, 700).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2]))
+        start, prev = None, None
+        for _, us, tie in seq:
+            if prev is None or us - prev >= 1000:
+                start = us
+            want[tie] = start
+            prev = us
+    assert got == want
