@@ -142,19 +142,31 @@ def gap_sessions_blocked(df: DataFrame, keys: Sequence[str], time_us: str, tie:
     that start at the key's first row or after a pause of at least ``gap_us``
     microseconds; ``out`` is the start time of the row's session.
 
-    Like the other blocked helpers, windows run within (key, block of
-    ``block_us``); the time of the last row of the previous block comes from a
-    small per-block table, so one busy key does not make one long task.
+    Windows run within (key, block of ``block_us``). Pauses inside a block
+    are found there; only a block's leading rows depend on earlier blocks,
+    and a small table with one row per block (first time, last time, last
+    pause inside) settles them in one ordered pass. One busy key therefore
+    does not make one long task.
     """
     d = df.withColumn("_blk", F.floor(F.col(time_us) / F.lit(block_us)))
     w_in = Window.partitionBy(*keys, "_blk").orderBy(time_us, tie)
-    last = d.groupBy(*keys, "_blk").agg(F.max(time_us).alias("_lastt"))
+    prev = F.lag(time_us).over(w_in)
+    d = d.withColumn("_inner", F.when(prev.isNotNull() & (F.col(time_us) - prev >= gap_us),
+                                      F.col(time_us)))
+    d = d.withColumn("_local", F.last("_inner", ignorenulls=True).over(
+        w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    blocks = d.groupBy(*keys, "_blk").agg(F.min(time_us).alias("_first"),
+                                          F.max(time_us).alias("_last"),
+                                          F.max("_inner").alias("_last_inner"))
     w_blk = Window.partitionBy(*keys).orderBy("_blk")
-    carried = last.select(*keys, "_blk", F.lag("_lastt").over(w_blk).alias("_prevt"))
-    d = _join_null_safe(d, carried, [*keys, "_blk"])
-    prev_t = F.when(F.row_number().over(w_in) == 1, F.col("_prevt")).otherwise(
-        F.lag(time_us).over(w_in))
-    start = prev_t.isNull() | (F.col(time_us) - prev_t >= gap_us)
-    d = d.withColumn("_start", F.when(start, F.col(time_us))).drop("_blk", "_prevt")
-    return carry_forward_blocked(d, keys, time_us, "_start", out, block=block_us,
-                                 tie=[tie]).drop("_start")
+    prev_last = F.lag("_last").over(w_blk)
+    blocks = blocks.withColumn("_opens", prev_last.isNull() | (F.col("_first") - prev_last >= gap_us))
+    # The session open at the end of each block, carried over the block table.
+    cand = F.coalesce(F.col("_last_inner"), F.when(F.col("_opens"), F.col("_first")))
+    blocks = blocks.withColumn("_end", F.last(cand, ignorenulls=True).over(
+        w_blk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    blocks = blocks.withColumn("_lead", F.when(F.col("_opens"), F.col("_first"))
+                                         .otherwise(F.lag("_end").over(w_blk)))
+    d = _join_null_safe(d, blocks.select(*keys, "_blk", "_lead"), [*keys, "_blk"])
+    return (d.withColumn(out, F.coalesce("_local", "_lead"))
+             .drop("_blk", "_inner", "_local", "_lead"))
