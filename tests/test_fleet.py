@@ -195,3 +195,31 @@ def test_set_union_intersect(spark):
     assert rel.set_union(a, b, keep_all=True).count() == 6
     assert sorted(map(tuple, rel.set_intersect(a, b).collect()), key=str) == sorted([(1, "x"), (2, None)], key=str)
     assert rel.set_intersect(a, b, keep_all=True).count() == 2
+
+
+def test_config_diff_normalisation(spark):
+    rows = [  # made-up settings for the test: (host, source, variable, value)
+        ("h", "option_file", "binlog_format", "row"), ("h", "variables", "binlog_format", "ROW"),
+        ("h", "option_file", "max_connections", "500"), ("h", "variables", "max_connections", "500.0"),
+        ("h", "option_file", "datadir", "/var/lib/mysql/"), ("h", "variables", "datadir", "/var/lib/mysql"),
+        ("h", "option_file", "slow_query_log", "ON"), ("h", "variables", "slow_query_log", "1"),
+        ("h", "option_file", "sync_binlog", "0"), ("h", "variables", "sync_binlog", "1"),
+        ("h", "option_file", "only_file", "x"), ("h", "variables", "only_server", "y")]
+    df = spark.createDataFrame([(h, s, v, val, 1) for h, s, v, val in rows],
+                               "host string, source string, variable string, value string, line_no int")
+    got = {(r.variable, r.kind) for r in au.config_diff(df).collect()}
+    assert got == {("sync_binlog", "differs"), ("only_file", "missing_in_server"),
+                   ("only_server", "missing_in_file")}
+
+
+def test_config_drift_baseline(spark):
+    rows = [  # made-up running settings of four hosts for the test
+        ("a", "variables", "sync_binlog", "1"), ("b", "variables", "sync_binlog", "1"),
+        ("c", "variables", "sync_binlog", "0"), ("d", "variables", "sync_binlog", "1"),
+        ("a", "variables", "long_query_time", "2"), ("b", "variables", "long_query_time", "2"),
+        ("c", "variables", "long_query_time", "2")]
+    df = spark.createDataFrame([(*r, 1) for r in rows],
+                               "host string, source string, variable string, value string, line_no int")
+    got = {(r.host, r.variable): (r.value, r.baseline, r.hosts_with_baseline)
+           for r in au.config_drift(df).collect()}
+    assert got == {("c", "sync_binlog"): ("0", "1", 3), ("d", "long_query_time"): (None, "2", 3)}
