@@ -167,6 +167,19 @@ def _verify(docs: DataFrame, members: DataFrame, width: int, percent: int,
     return texts.groupBy("group", "low", "high").applyInPandas(links, "a long, b long").filter("a <> b")
 
 
+def _through_least(edges: DataFrame) -> DataFrame:
+    """The same groups with fewer edges ``(a, b)``, ``b < a``.
+
+    Members of a large group meet several leaders each. Linking a member only
+    with its least leader, and its other leaders with that one, leaves about one
+    edge a member.
+    """
+    least = F.min("b").over(Window.partitionBy("a"))
+    pairs = edges.select(F.explode(F.array(
+        F.struct("a", least.alias("b")), F.struct(F.col("b").alias("a"), least.alias("b")))).alias("edge"))
+    return pairs.select("edge.*").filter("a <> b").distinct()
+
+
 def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id)`` for every row of ``docs``.
@@ -187,7 +200,7 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80,
     shared = (leaders.select("id", F.explode("keys").alias("key"))
               .select(F.col("id").alias("a"), F.min("id").over(by_key).alias("b"))
               .filter("a <> b").distinct())
-    groups = connected_components(shared).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    groups = connected_components(_through_least(shared)).select(F.col("node").alias("id"), F.col("component").alias("group"))
     members = leaders.select("id", "n_shingles").join(groups, "id")
     links = connected_components(_verify(docs, members, width, percent, id_col, text_col))
     classes = (leaders.select(*same, F.col("id").alias("lead"))

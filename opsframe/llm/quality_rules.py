@@ -44,6 +44,7 @@ RULES = (
     Rule("word length", "word_chars", "n_words", 2.0, 25.0),
     Rule("symbols", "n_symbols", "n_words", high=0.2),
     Rule("exclamation", "n_exclaimed", "n_words", high=0.3),
+    Rule("repeated words", "n_echoes", "n_words", high=0.3),
     Rule("repeated lines", "n_dup_lines", "n_lines", high=0.5),
     Rule("stop words", "n_stop_words", "n_words", low=0.02, least_words=100),
 )
@@ -102,6 +103,7 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             repeated_words(words).alias("n_repeat_words"),
+            F.size(F.filter(words, lambda w, i: w == F.get(words, i - 1))).cast("long").alias("n_echoes"),
             F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"))
 
     counted = docs.withColumn("measures", F.struct(
@@ -114,7 +116,7 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return counted.withColumn("measures", F.struct(
         m.of_words.n_words.alias("n_words"), m.word_chars.alias("word_chars"), m.n_symbols.alias("n_symbols"),
         m.of_lines.repeats.alias("n_dup_lines"), m.of_words.n_repeat_words.alias("n_repeat_words"),
-        m.of_lines.lines.alias("n_lines"), m.of_words.n_stop_words.alias("n_stop_words"),
+        m.of_words.n_echoes.alias("n_echoes"), m.of_lines.lines.alias("n_lines"), m.of_words.n_stop_words.alias("n_stop_words"),
         m.n_exclaimed.alias("n_exclaimed")))
 
 

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsframe.llm import ngram_join, piece_codec, quality_rules, quality_vote, source_mix
+from opsframe.llm import (multiset_hash, ngram_join, piece_codec, quality_rules, quality_vote, source_mix,
+                          token_records, token_trees, warc)
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -66,3 +67,38 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     coded = piece_codec.encode_pieces(table(spark, base, "documents"), vocabulary("piece_bpe_32k.model"))
     return coded.select(F.col("id").alias("doc_id"), "n_tokens", "exact", "ids")
+
+
+def token_record_files(spark: SparkSession, base: str) -> DataFrame:
+    """Token ids of every document, written to record files and read back."""
+    files = token_records.write_records(
+        table(spark, base, "documents"), vocabulary("byte_bpe_50k.json"), end_id=2)
+    return token_records.read_records(files).withColumnRenamed("id", "doc_id")
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they are.
+
+    The edit replaces the last half of a text with the start of the next document.
+    """
+    marked = multiset_hash.with_next_halves(table(spark, base, "documents")).select(
+        "id", "n_chars", "next_mark", F.sha2("edited", 256).alias("edited_sha256"),
+        multiset_hash.fingerprint(F.col("text")).alias("mark"),
+        multiset_hash.fingerprint(F.col("edited")).alias("edited_mark"))
+    return marked.select(
+        F.col("id").alias("doc_id"), "n_chars", "edited_sha256",
+        multiset_hash.as_text(F.col("mark")).alias("fingerprint"),
+        multiset_hash.as_text(F.col("edited_mark")).alias("edited_fingerprint"),
+        multiset_hash.likeness(F.col("mark"), F.col("edited_mark")).alias("near_edited"),
+        multiset_hash.likeness(F.col("mark"), F.col("next_mark")).alias("near_next"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page written to WARC archives that hold each payload once, and read back."""
+    return warc.read_archives(warc.write_archives(table(spark, base, "pages"))).drop("payload", "url")
+
+
+def edited_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Token counts of every document, before and after masking personal data."""
+    counted = token_trees.count_with_edits(table(spark, base, "documents"), vocabulary("byte_bpe_50k.json"))
+    return counted.drop("token_sums").withColumnRenamed("id", "doc_id")

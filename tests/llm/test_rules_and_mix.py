@@ -47,6 +47,7 @@ def test_each_rule_fires_and_plain_prose_passes(spark):
         "plain": prose,
         "symbols": " ".join(w + "***" for w in prose.split()),
         "exclamation": " ".join(w.upper() + "!!" for w in prose.split()),
+        "repeated words": " ".join(w for k in range(30) for w in [f"the{k}"] * 4),
         "word length": " ".join("x" * (30 + k) for k in range(60)),
         "repeated lines": "\n".join(f"the {k % 3} line of" for k in range(8)) + "\nthe x",
         "stop words": " ".join(f"token{k}" for k in range(120)),
