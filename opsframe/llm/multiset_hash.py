@@ -144,16 +144,22 @@ def with_next_halves(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     from the start of the next document. ``next_mark`` is that document's
     fingerprint. A NULL text counts as empty. The next of several rows with an
     equal id is the next greater id; of several next rows the least text counts.
+    A row without an id has no next document: its last half is only cut off.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    every = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = every.filter(F.col("id").isNotNull())
     order = next_ids(texts)
     needs = texts.groupBy("id").agg(F.max(F.floor(F.char_length("text") / 2)).cast("int").alias("need"))
     wanted = order.join(needs, "id").select(F.col("id").alias("for_id"), F.col("next_id").alias("id"), "need")
     sent = (texts.join(wanted, "id").select("for_id", F.struct(
         F.substring("text", F.lit(1), F.col("need")).alias("start"), fingerprint(F.col("text")).alias("mark")).alias("next"))
-        .groupBy("for_id").agg(F.min("next").alias("next")))
+        .groupBy("for_id").agg(F.min("next").alias("next")).withColumnRenamed("for_id", "id"))
+    # Both joins deal out the same rows by id, so the texts are shuffled once.
+    paired = texts.join(sent, "id")
+    alone = every.filter(F.col("id").isNull()).withColumn("next", F.lit(None).cast(sent.schema["next"].dataType))
     half = F.floor(F.char_length("text") / 2).cast("int")
     kept = F.substring("text", F.lit(1), F.char_length("text") - half)
-    return texts.join(sent, F.col("id") == F.col("for_id"), "left").select(
+    return paired.unionByName(alone).select(
         "id", "text", F.char_length("text").cast("long").alias("n_chars"),
-        F.concat(kept, F.substring("next.start", F.lit(1), half)).alias("edited"), F.col("next.mark").alias("next_mark"))
+        F.concat(kept, F.coalesce(F.substring("next.start", F.lit(1), half), F.lit(""))).alias("edited"),
+        F.col("next.mark").alias("next_mark"))

@@ -174,9 +174,9 @@ def _through_least(edges: DataFrame) -> DataFrame:
     with its least leader, and its other leaders with that one, leaves about one
     edge a member.
     """
-    least = F.min("b").over(Window.partitionBy("a"))
-    pairs = edges.select(F.explode(F.array(
-        F.struct("a", least.alias("b")), F.struct(F.col("b").alias("a"), least.alias("b")))).alias("edge"))
+    known = edges.select("a", "b", F.min("b").over(Window.partitionBy("a")).alias("least"))
+    pairs = known.select(F.explode(F.array(
+        F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("edge"))
     return pairs.select("edge.*").filter("a <> b").distinct()
 
 

@@ -159,12 +159,11 @@ class PieceCodec:
             self.fits.clear()
         memory = self.memory
         once = {}
-        for word in set(words):
-            if word not in memory:
-                (memory if len(word) <= LONGEST_REMEMBERED else once)[word] = self._encode_word(word)
+        for word in set(words) - memory.keys():
+            (memory if len(word) <= LONGEST_REMEMBERED else once)[word] = self._encode_word(word)
         if once:
             return b"".join([memory[w] if w in memory else once[w] for w in words])
-        return b"".join([memory[w] for w in words])
+        return b"".join(map(memory.__getitem__, words))
 
     def decode(self, ids: Sequence[int]) -> str:
         """Text of ``ids``, without the space that encoding puts in front."""

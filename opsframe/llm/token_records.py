@@ -30,10 +30,20 @@ from opsframe.session import run_dir
 FRAME = 16                                       # bytes of a record besides its data
 INDEX_ENTRY = np.dtype([("id", "<i8"), ("offset", "<i8"), ("tokens", "<i8")])
 # Encoded words remembered by a task before it starts afresh.
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 1_000_000
 READ_BYTES = 4 << 20
-# Byte-level pre-tokens never span a gap between a visible character and white space.
-GAP = re.compile("(?<=[!-~À-ɏ])(?=[ \n])")
+# Byte-level pre-tokens never span a gap between a visible character and white
+# space. Runs of other white space are rare and stay with what surrounds them.
+WORD = re.compile("[ \n]*[^ \n]+|[ \n]+")
+OTHER_SPACE = re.compile("[^\\S \n]")
+GAP = re.compile("(?<=[!-~])(?=[ \n])")
+
+
+def split_words(text: str | None) -> list[str]:
+    """Cut a text where no token can span the gap."""
+    if not text:
+        return []
+    return GAP.split(text) if OTHER_SPACE.search(text) else WORD.findall(text)
 
 
 class ByteTokenizer:
@@ -50,15 +60,15 @@ class ByteTokenizer:
         """Words of each text, whose ids are in ``memory`` until the next call."""
         if len(self.memory) > MEMORY_WORDS:
             self.memory.clear()
-        words = [GAP.split(t) if t else [] for t in texts]
-        fresh = list({w for found in words for w in found if w not in self.memory})
+        words = [split_words(t) for t in texts]
+        fresh = list(set().union(*words) - self.memory.keys())
         for word, coded in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
             self.memory[word] = np.array(coded.ids, self.id_type).tobytes()
         return words
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text, as integers of ``id_type``; NULL has none."""
-        return [b"".join([self.memory[w] for w in found]) for found in self.words(texts)]
+        return [b"".join(map(self.memory.__getitem__, found)) for found in self.words(texts)]
 
 
 @lru_cache(maxsize=2)
