@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from opsframe.functions.fingerprint import with_fingerprint
 from opsframe.operators import changes as ch
-from opsframe.streaming.sinks import (VersionedSink, append_fold, read_latest,
-                                      replace_fold, run_until_caught_up, upsert_fold,
-                                      with_event_time)
+from opsframe.streaming.sinks import (batch_writer, newest_batch, newest_rows, read_batches,
+                                      run_until_caught_up, with_event_time)
 
 
-def _start(stream: DataFrame, root: str, fold, mode: str = "append"):
-    writer = (stream.writeStream.outputMode(mode)
-              .option("checkpointLocation", f"{root}/_checkpoint")
-              .foreachBatch(VersionedSink(f"{root}/result", fold)))
-    run_until_caught_up(writer)
+def _results(spark: SparkSession, stream: DataFrame, root: str, mode: str = "append") -> DataFrame:
+    """Run ``stream`` until it has caught up; its output so far, by ``batch``."""
+    run_until_caught_up(
+        stream.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/_checkpoint")
+        .foreachBatch(batch_writer(f"{root}/result")))
+    return read_batches(spark, f"{root}/result", stream.schema)
 
 
 def dedup_messages(spark: SparkSession, stream: DataFrame, root: str,
@@ -35,8 +35,7 @@ def dedup_messages(spark: SparkSession, stream: DataFrame, root: str,
     checkpointed, so a restart keeps the output exactly-once."""
     s = (with_event_time(stream, "ts").withWatermark("ts", delay)
          .dropDuplicatesWithinWatermark(["partition_id", "msg_offset"]))
-    _start(s, root, append_fold)
-    return read_latest(spark, f"{root}/result")
+    return _results(spark, s, root).drop("batch")
 
 
 def filter_deletes(spark: SparkSession, stream: DataFrame, root: str,
@@ -44,8 +43,7 @@ def filter_deletes(spark: SparkSession, stream: DataFrame, root: str,
     """Continuous filter to deletions from ``start`` on; rows pass as they
     came, repeats included."""
     s = stream.where((F.col("op") == "delete") & (F.col("ts") >= F.lit(start)))
-    _start(s, root, append_fold)
-    return read_latest(spark, f"{root}/result")
+    return _results(spark, s, root).drop("batch")
 
 
 def divert_dead_letters(spark: SparkSession, stream: DataFrame, root: str,
@@ -60,18 +58,15 @@ def divert_dead_letters(spark: SparkSession, stream: DataFrame, root: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         (batch.where(F.col("reason").isNotNull()).write.mode("overwrite")
-              .partitionBy("reason").parquet(f"{root}/dead/batch={batch_id:010d}"))
+              .partitionBy("reason").parquet(f"{root}/dead/batch={batch_id}"))
         (batch.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite")
-              .parquet(f"{root}/valid/batch={batch_id:010d}"))
+              .parquet(f"{root}/valid/batch={batch_id}"))
         batch.unpersist()
 
     writer = (tagged.writeStream.outputMode("append")
               .option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(write))
     run_until_caught_up(writer)
-    try:
-        return spark.read.parquet(f"{root}/dead").drop("batch")
-    except Exception:
-        return spark.createDataFrame([], tagged.schema)
+    return read_batches(spark, f"{root}/dead", tagged.schema).drop("batch")
 
 
 def merge_changes(spark: SparkSession, base: DataFrame, stream: DataFrame,
@@ -80,41 +75,33 @@ def merge_changes(spark: SparkSession, base: DataFrame, stream: DataFrame,
 
     Invalid messages are quarantined with their reason. Valid ones are folded
     into per-key states, which merge associatively, so the final table does
-    not depend on how the stream was cut into batches or on restarts; each
-    batch writes the new state version and the merged table snapshot.
+    not depend on how the stream was cut into batches or on restarts. Each
+    batch writes the states of its own keys, and the table is merged on reading.
     """
     cols = stream.columns
-
-    def fold(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-        states = ch.key_states(ch.valid_changes(batch))
-        return states if prev is None else ch.merge_states(prev, states)
-
-    state_sink = VersionedSink(f"{root}/state", fold)
+    keep_states = batch_writer(f"{root}/state", lambda batch: ch.key_states(ch.valid_changes(batch)))
+    keep_bad = batch_writer(f"{root}/quarantine", lambda batch: ch.validated(batch).where(
+        F.col("reason").isNotNull()).select(*cols, "reason"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        bad = ch.validated(batch).where(F.col("reason").isNotNull())
-        (bad.select(*cols, "reason").write.mode("overwrite")
-            .parquet(f"{root}/quarantine/batch={batch_id:010d}"))
-        state_sink(batch, batch_id)
-        states = read_latest(spark, f"{root}/state")
-        (ch.apply_states(base, states).write.mode("overwrite")
-           .parquet(f"{root}/table/v={batch_id:010d}"))
+        keep_bad(batch, batch_id)
+        keep_states(batch, batch_id)
         batch.unpersist()
 
     writer = (stream.writeStream.outputMode("append")
               .option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(write))
     run_until_caught_up(writer)
-    states = read_latest(spark, f"{root}/state")
-    return ch.apply_states(base, states)
+    none = ch.key_states(ch.valid_changes(spark.createDataFrame([], stream.schema)))
+    states = read_batches(spark, f"{root}/state", none.schema).drop("batch")
+    return ch.apply_states(base, ch.merge_states(none, states))
 
 
 def host_totals(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Running statements and rows examined per host; every row counts."""
     agg = stream.groupBy("host").agg(F.count(F.lit(1)).alias("statements"),
                                      F.sum("rows_examined").alias("rows_examined"))
-    _start(agg, root, replace_fold, mode="complete")
-    return read_latest(spark, f"{root}/result")
+    return newest_batch(_results(spark, agg, root, mode="complete"))
 
 
 def hourly_class_digest(spark: SparkSession, stream: DataFrame, root: str,
@@ -128,8 +115,7 @@ def hourly_class_digest(spark: SparkSession, stream: DataFrame, root: str,
                  F.max("query_time").alias("max"))
             .select("class_id", F.col("window.start").alias("window_start"),
                     "calls", "total", "max"))
-    _start(agg, root, upsert_fold(["class_id", "window_start"]), mode="update")
-    return read_latest(spark, f"{root}/result")
+    return newest_rows(_results(spark, agg, root, mode="update"), ["class_id", "window_start"])
 
 
 def _requests(spans: DataFrame) -> DataFrame:
@@ -150,8 +136,7 @@ def service_windows(spark: SparkSession, stream: DataFrame, root: str,
            .select("service", F.col("window.start").alias("window_start"),
                    "requests", "errors",
                    (F.col("errors") / F.col("requests")).alias("error_rate")))
-    _start(agg, root, upsert_fold(["service", "window_start"]), mode="update")
-    return read_latest(spark, f"{root}/result")
+    return newest_rows(_results(spark, agg, root, mode="update"), ["service", "window_start"])
 
 
 def _trace_aggregates(spans: DataFrame, keys) -> DataFrame:
@@ -187,11 +172,7 @@ def trace_decisions(spark: SparkSession, stream: DataFrame, root: str,
     agg = (_trace_aggregates(s, ["trace_id", F.session_window("event_ts", wait)])
            .select("trace_id", F.col("session_window.start").alias("session_start"),
                    "spans", "err", "root"))
-    _start(agg, root, append_fold, mode="append")
-    try:
-        sessions = read_latest(spark, f"{root}/result")
-    except FileNotFoundError:
-        sessions = spark.createDataFrame([], agg.schema)
+    sessions = _results(spark, agg, root)
     per_trace = sessions.groupBy("trace_id").agg(
         F.sum("spans").alias("spans"), F.max("err").alias("err"), F.min("root").alias("root"))
     if source is not None:

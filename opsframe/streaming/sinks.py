@@ -1,89 +1,57 @@
-"""Restart-safe sinks for Structured Streaming jobs without a table format.
-
-Each micro-batch writes a new version of its result folder, ``v=<batch_id>``,
-derived only from the previous version and the batch itself, then records the
-version in a one-row ``latest`` pointer. When a batch is replayed after a
-failure it rewrites the same version from the same inputs, so the outcome is
-exactly-once even though delivery is at-least-once. The streaming checkpoint
-(offsets and state) lives beside the versions, under the shared folder.
+"""Restart-safe results for Structured Streaming jobs without a table format.
+
+Each micro-batch writes its own output, and nothing else, to the folder
+``batch=<id>``. After a stop at any point Spark runs the same batch again from
+the same offsets and state, and the folder is written anew. No other folder is
+touched, so nothing is lost or repeated. Readers combine the batches: all rows,
+the newest row of each key, or the newest batch. The streaming checkpoint lies
+beside the batches, under the shared folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def _version_path(root: str, batch_id: int) -> str:
-    return f"{root}/v={batch_id:010d}"
+def batch_writer(root: str, change: Callable[[DataFrame], DataFrame] = lambda batch: batch
+                 ) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` target that keeps ``change(batch)`` in the batch's folder."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        change(batch).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Batch id of the newest complete version under ``root``, or None."""
-    try:
-        row = spark.read.parquet(f"{root}/latest").first()
-    except Exception:
-        return None
-    return None if row is None else int(row["batch_id"])
-
-
-def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """The newest complete version under ``root`` (empty if none yet)."""
-    v = latest_version(spark, root)
-    if v is None:
-        if schema is None:
-            raise FileNotFoundError(f"no version written under {root}")
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(_version_path(root, v))
-
-
-def _commit(spark: SparkSession, root: str, batch_id: int) -> None:
-    (spark.createDataFrame([(batch_id,)], "batch_id long")
-          .coalesce(1).write.mode("overwrite").parquet(f"{root}/latest"))
+    return write
 
 
-class VersionedSink:
-    """``foreachBatch`` target: ``fold(previous, batch) -> new version``.
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """All rows written under ``root``, with the number of their ``batch``.
 
-    ``previous`` is the newest version written before this batch (or None).
+    No rows if no batch has run yet. Any other failure to read is an error.
     """
-
-    def __init__(self, root: str, fold: Callable[[DataFrame | None, DataFrame], DataFrame]):
-        self.root = root
-        self.fold = fold
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev_id = latest_version(spark, self.root)
-        if prev_id is not None and prev_id >= batch_id:
-            # A replay of a batch already folded in: find the version before it.
-            prev_id = batch_id - 1 if batch_id > 0 else None
-        prev = spark.read.parquet(_version_path(self.root, prev_id)) if prev_id is not None else None
-        out = self.fold(prev, batch)
-        out.write.mode("overwrite").parquet(_version_path(self.root, batch_id))
-        _commit(spark, self.root, batch_id)
-
-
-def upsert_fold(keys: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Fold that replaces the rows of ``keys`` present in the batch."""
-    def fold(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if prev is None:
-            return batch
-        kept = prev.join(batch.select(*keys), list(keys), "left_anti")
-        return kept.unionByName(batch)
-    return fold
+    try:
+        return spark.read.parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema).withColumn("batch", F.lit(0))
 
 
-def replace_fold(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Fold for complete-mode output: the batch is the whole result."""
-    return batch
+def newest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the latest batch for each key."""
+    rest = [c for c in batches.columns if c not in keys and c != "batch"]
+    return (batches.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("row"))
+            .select(*keys, "row.*"))
 
 
-def append_fold(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Fold for append-only output kept as one growing table version."""
-    return batch if prev is None else prev.unionByName(batch)
+def newest_batch(batches: DataFrame) -> DataFrame:
+    """The rows of the latest batch, for streams that repeat their whole result."""
+    last = batches.agg(F.max("batch").alias("batch"))
+    return batches.join(last, "batch").drop("batch")
 
 
 def run_until_caught_up(writer) -> None:

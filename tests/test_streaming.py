@@ -79,3 +79,43 @@ def test_hourly_digest_stream_matches_batch(spark, small, scratch):
     assert len(a) == len(b)
     for x, y in zip(a, b):
         assert x[:3] == y[:3] and abs(x[3] - y[3]) < 1e-6 and x[4] == y[4]
+
+
+@pytest.mark.parametrize("stopped_in", ["state", "quarantine"])
+def test_a_stop_between_the_writes_of_a_batch_loses_nothing(spark, small, scratch, change_parts, monkeypatch, stopped_in):
+    changes, parts, feed = change_parts
+    base = read_table(spark, small, "accounts_primary")
+    root = os.path.join(scratch, "job")
+    _arrive(parts, feed, 0)
+    real, stops = sj.batch_writer, []
+
+    def failing(folder, change):
+        write = real(folder, change)
+
+        def stop_after(batch, batch_id):
+            write(batch, batch_id)
+            if batch_id == 2 and folder.endswith(stopped_in) and not stops:
+                stops.append(batch_id)
+                raise OSError("stopped for the test")
+        return stop_after
+
+    monkeypatch.setattr(sj, "batch_writer", failing)
+    with pytest.raises(Exception, match="stopped for the test"):
+        sj.merge_changes(spark, base, _stream(spark, changes.schema, feed), root)
+    got = sj.merge_changes(spark, base, _stream(spark, changes.schema, feed), root)
+    assert stops == [2]
+    assert rows_of(got) == rows_of(ch.apply_states(base, ch.key_states(ch.valid_changes(changes))))
+
+
+def test_newest_rows_and_batches(spark, scratch):
+    from opsframe.streaming.sinks import batch_writer, newest_batch, newest_rows, read_batches
+    root = os.path.join(scratch, "out")
+    first, second = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), spark.createDataFrame([(2, "c")], "k int, v string")
+    assert read_batches(spark, root, first.schema).count() == 0
+    write = batch_writer(root)
+    for batch_id, batch in ((9, first), (10, second), (10, second)):
+        write(batch, batch_id)
+    found = read_batches(spark, root, first.schema)
+    assert found.count() == 3
+    assert rows_of(newest_rows(found, ["k"])) == [(1, "a"), (2, "c")]
+    assert rows_of(newest_batch(found)) == [(2, "c")]
