@@ -1,109 +1,59 @@
 """Statement fingerprints: the literal-free shape of a SQL statement.
 
-A fingerprint groups statements that differ only in their literals, so a
-workload of millions of statements collapses into a few hundred classes. It is
-built purely from Spark SQL string expressions (``regexp_replace`` and
-friends), so it runs inside whole-stage code generation on the executors and
-never leaves the JVM.
-
-The steps, in order:
-
-1. Shortcuts. A dump-tool full-table select (``SELECT /*!40001 SQL_NO_CACHE */ *
-   FROM `` followed by a backquote) is ``mysqldump``; text starting
-   ``administrator command: `` is kept as is; a leading ``call name(`` becomes
-   lower-case ``call name``.
-2. A multi-row INSERT or REPLACE is cut after its first VALUES tuple. Comments
-   are removed, except ``/*! */`` ones. A bare ``use x`` becomes ``use ?``.
-3. Escaped quotes are removed; quoted strings, ``true``, ``false`` and numbers
-   become ``?``. Numbers include digits inside identifiers, with a sign; a
-   letter ``x`` or ``b``, a dot or a sign left in front of a ``?`` joins it.
-4. White space is trimmed and collapsed to one space, the text is lower-cased
-   and ``null`` becomes ``?``.
-5. Value lists after ``in`` or ``values`` become ``(?+)``; repeated union arms
-   keep one arm plus ``/*repeat union*/`` (or ``union all``); ``limit ?, ?`` and
-   ``limit ? offset ?`` become ``limit ?``; ``asc`` after ``order by`` items is
-   dropped.
-
-The class id is the upper-case MD5 hex digest of the fingerprint.
+Statements that differ only in their literals share a fingerprint, so a workload
+of millions of statements becomes a few hundred classes. Two scans do most of
+the work. The first recognises quoted strings and comments together, so that
+neither is mistaken for the other, and drops the comments. The second puts ``?``
+in place of every literal. What remains is short, regular text, in which lists,
+repeated union arms, limits and sort directions are brought to one form.
+
+All of it is Spark string expressions, evaluated on the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Patterns of the fingerprint steps, in Java regex syntax.
-DUMP_SELECT = r"^SELECT /\*!40001 SQL_NO_CACHE \*/ \* FROM `"
-ADMIN_PREFIX = "administrator command: "
-CALL_NAME = r"(?i)^\s*(call\s+\S+)\("
-FIRST_VALUES_TUPLE = r"(?is)^((?:INSERT|REPLACE)(?: IGNORE)?\s+INTO.+?VALUES\s*\(.*?\))\s*,\s*\("
-BLOCK_COMMENT = r"(?s)/\*[^!].*?\*/"
-LINE_COMMENT = r"(?:--|#)[^'\"\r\n]*(?=[\r\n]|$)"
-BARE_USE = r"(?i)^use \S+$"
-ESCAPED_QUOTE = r"\\[\"']"
-DOUBLE_QUOTED = r"(?s)\".*?\""
-SINGLE_QUOTED = r"(?s)'.*?'"
-BOOLEAN_WORD = r"(?i)\bfalse\b|\btrue\b"
-NUMBER = r"[0-9+-][0-9a-f.xb+-]*"
-NUMBER_LEFTOVER = r"[xb.+-]\?"
-WHITESPACE_RUN = r"[ \n\t\r\f]+"
-NULL_WORD = r"\bnull\b"
-VALUE_LIST = r"\b(in|values?)(?:[\s,]*\([\s?,]*\))+"
-REPEATED_UNION = r"\b(select\s.*?)(?:(\sunion(?:\sall)?)\s\1)+"
-FIRST_LIMIT = r"(?s)^(.*?)\blimit \?(?:, ?\?| offset \?)?"
-ORDER_ASC = r"\s+asc\b"
-
-
-def _steps():
-    """The literal-removal and collapsing steps after the first cut, in order,
-    as ``(needed, rewrite)``: ``needed(s)`` is a cheap test that is true
-    whenever ``rewrite`` could change ``s``."""
-    always = None
-    return [
-        (lambda s: s.contains("\\"), lambda s: F.regexp_replace(s, ESCAPED_QUOTE, "")),
-        (lambda s: s.contains('"'), lambda s: F.regexp_replace(s, DOUBLE_QUOTED, "?")),
-        (lambda s: s.contains("'"), lambda s: F.regexp_replace(s, SINGLE_QUOTED, "?")),
-        (lambda s: F.lower(s).contains("true") | F.lower(s).contains("false"),
-         lambda s: F.regexp_replace(s, BOOLEAN_WORD, "?")),
-        (always, lambda s: F.regexp_replace(s, NUMBER, "?")),
-        (lambda s: s.contains("?"), lambda s: F.regexp_replace(s, NUMBER_LEFTOVER, "?")),
-        (always, lambda s: F.lower(F.trim(F.regexp_replace(s, WHITESPACE_RUN, " ")))),
-        (lambda s: s.contains("null"), lambda s: F.regexp_replace(s, NULL_WORD, "?")),
-        (lambda s: s.contains("in") | s.contains("value"),
-         lambda s: F.regexp_replace(s, VALUE_LIST, "$1(?+)")),
-        (lambda s: s.contains("union"), lambda s: F.regexp_replace(s, REPEATED_UNION, "$1 /*repeat$2*/")),
-        (lambda s: s.contains("limit ?"), lambda s: F.regexp_replace(s, FIRST_LIMIT, "$1limit ?")),
-        (lambda s: s.contains("order by"), lambda s: F.regexp_replace(s, ORDER_ASC, "")),
-    ]
-
-
-def _cut_and_uncomment(sql: Column) -> Column:
-    first_tuple = F.regexp_extract(sql, FIRST_VALUES_TUPLE, 1)
-    s = F.when(first_tuple != "", first_tuple).otherwise(sql)
-    s = F.regexp_replace(s, BLOCK_COMMENT, "")
-    return F.regexp_replace(s, LINE_COMMENT, "")
-
-
-def _shortcut(sql: Column, uncommented: Column, rest: Column) -> Column:
-    call = F.regexp_extract(sql, CALL_NAME, 1)
-    return (F.when(sql.isNull(), F.lit(None).cast("string"))
-            .when(sql.rlike(DUMP_SELECT), F.lit("mysqldump"))
-            .when(sql.startswith(ADMIN_PREFIX), sql)
-            .when(call != "", F.lower(call))
-            .when(uncommented.rlike(BARE_USE), F.regexp_replace(uncommented, BARE_USE, "use ?"))
-            .otherwise(rest))
+# Patterns that Java and Python read alike. A backslash escapes the next character.
+STRING = r"""(?:'[^'\\]*+(?:\\[\s\S][^'\\]*+)*+'|"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+")"""
+# Group 1 is what stays: strings, and comments that hold code for the server.
+STRING_OR_COMMENT = rf"({STRING}|/\*![\s\S]*?\*/)|/\*[\s\S]*?\*/|(?:--(?=\s|$)|#)[^\r\n]*"
+# Numbers may have a sign, a fraction, an exponent or hexadecimal digits, and may
+# end a name. A prefix such as the x of x'1F' belongs to the literal.
+LITERAL = rf"[xb.]?(?:{STRING}|[0-9+-][0-9a-f.xb+-]*)|(?i:\b(?:true|false|null)\b)"
+# One parenthesised list, with calls inside it.
+TUPLE = r"\([^()]*+(?:\([^()]*+\)[^()]*+)*+\)"
 
+DUMP_START = "SELECT /*!40001 SQL_NO_CACHE */ * FROM `"
+ADMIN_START = "administrator command: "
+
+
+def without_comments(sql: Column) -> Column:
+    """Statement text without comments, except ``/*! */``; strings stay whole."""
+    return F.regexp_replace(sql, STRING_OR_COMMENT, "$1")
 
-def fingerprint(sql: Column) -> Column:
-    """Fingerprint of the statement text in column ``sql`` (NULL stays NULL).
 
-    One nested expression; for large tables ``with_fingerprint`` computes the
-    same value step by step and skips steps that cannot apply."""
-    u = _cut_and_uncomment(sql)
-    s = u
-    for _, rewrite in _steps():
-        s = rewrite(s)
-    return _shortcut(sql, u, s)
+def _one_form(text: Column) -> Column:
+    """Collapse what literal-free, lower-case text can still say in several ways."""
+    text = F.regexp_replace(text, rf"^((?:insert|replace) .*?\bvalues? ?{TUPLE}) ?, ?\(.*$", "$1")
+    text = F.regexp_replace(text, r"\b(in|values?) ?\([ ?,]*\)(?: ?, ?\([ ?,]*\))*", "$1(?+)")
+    text = F.regexp_replace(text, r"\b(select .+?)(?: (union(?: all)?) \1(?![\w.]))+", "$1 /*repeat $2*/")
+    text = F.regexp_replace(text, r"\blimit \?(?: ?, ?\?| offset \?)", "limit ?")
+    text = F.regexp_replace(text, r"^use \S+$", "use ?")
+    # ASC is dropped behind ORDER BY only (\G goes on from the match before).
+    return F.regexp_replace(text, r"((?:\border by |(?!^)\G).*?) asc\b", "$1")
+
+
+def fingerprint(sql: Column) -> Column:
+    """Fingerprint of the statement text in column ``sql`` (NULL stays NULL)."""
+    shape = F.regexp_replace(without_comments(sql), LITERAL, "?")
+    shape = _one_form(F.lower(F.trim(F.regexp_replace(shape, r"\s+", " "))))
+    procedure = F.regexp_extract(sql, r"^\s*((?i:call)\s+[^\s(]+)\(", 1)
+    return (F.when(sql.startswith(DUMP_START), F.lit("mysqldump"))
+            .when(sql.startswith(ADMIN_START), sql)
+            .when(procedure != "", F.lower(procedure))
+            .otherwise(shape))
 
 
 def class_id(fp: Column) -> Column:
@@ -111,23 +61,8 @@ def class_id(fp: Column) -> Column:
     return F.upper(F.md5(fp))
 
 
-def with_fingerprint(df, sql_col: str = "sql_text",
-                     fp_col: str = "fingerprint", id_col: str | None = "class_id"):
-    """Add the fingerprint (and class id) of ``sql_col``, one projected step
-    at a time. Each step is guarded by a cheap substring test, and Spark
-    keeps the steps as separate projections because each result is used
-    more than once, so every row pays only for the rewrites it needs."""
-    tmp = "_fp_u"
-    out = df.withColumn(tmp, _cut_and_uncomment(F.col(sql_col)))
-    prev = tmp
-    for i, (needed, rewrite) in enumerate(_steps()):
-        cur = f"_fp_{i}"
-        c = F.col(prev)
-        step = rewrite(c) if needed is None else F.when(needed(c), rewrite(c)).otherwise(c)
-        out = out.withColumn(cur, step)
-        prev = cur
-    out = out.withColumn(fp_col, _shortcut(F.col(sql_col), F.col(tmp), F.col(prev)))
-    out = out.drop(tmp, *[f"_fp_{i}" for i in range(len(_steps()))])
-    if id_col:
-        out = out.withColumn(id_col, class_id(F.col(fp_col)))
-    return out
+def with_fingerprint(df: DataFrame, sql_col: str = "sql_text", fp_col: str = "fingerprint",
+                     id_col: str | None = "class_id") -> DataFrame:
+    """Add the fingerprint of ``sql_col`` and, unless ``id_col`` is None, its class id."""
+    out = df.withColumn(fp_col, fingerprint(F.col(sql_col)))
+    return out.withColumn(id_col, class_id(F.col(fp_col))) if id_col else out

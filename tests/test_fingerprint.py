@@ -37,6 +37,12 @@ CASES = [
      "select id from sessions where token = ?"),
     ("SELECT /*! STRAIGHT_JOIN */ a FROM t", "select /*! straight_join */ a from t"),
     ("SELECT a # trailing comment\nFROM t", "select a from t"),
+    ("call p(f(1),2)", "call p"),
+    ("SELECT a -- it's here\nFROM t", "select a from t"),
+    ("SELECT a /**/ FROM t /* x */ WHERE b = 1", "select a from t where b = ?"),
+    ("SELECT a FROM t WHERE b = '/* no comment */' AND c = '# -- '", "select a from t where b = ? and c = ?"),
+    ("CREATE INDEX i ON t (a ASC)", "create index i on t (a asc)"),
+    ("INSERT INTO t (a) VALUES (now()), (1) ON DUPLICATE KEY UPDATE a = 2", "insert into t (a) values (now())"),
 ]
 
 
@@ -57,15 +63,22 @@ def test_null_and_class_id(spark):
     assert cid[1].c == hashlib.md5(b"commit").hexdigest().upper()
 
 
-def test_staged_and_nested_agree_on_real_statements(spark, data_root):
-    import os
+def test_class_id_is_the_digest_of_the_fingerprint(spark, small):
+    import hashlib
     from opsframe.functions.fingerprint import with_fingerprint
     from opsframe.sources.tables import read_table
-    for scale in ("sf0.01", "odd"):
-        log = read_table(spark, os.path.join(data_root, scale), "query_log").select(
-            "event_id", "sql_text").dropDuplicates(["event_id"])
-        staged = {r.event_id: r.fingerprint
-                  for r in with_fingerprint(log, id_col=None).select("event_id", "fingerprint").collect()}
-        nested = {r.event_id: r.f
-                  for r in log.select("event_id", fingerprint(F.col("sql_text")).alias("f")).collect()}
-        assert staged == nested
+    classes = with_fingerprint(read_table(spark, small, "query_log")).select("fingerprint", "class_id").distinct().collect()
+    assert len(classes) > 10
+    assert all(hashlib.md5(r.fingerprint.encode()).hexdigest().upper() == r.class_id for r in classes)
+
+
+def test_samples_keep_quoted_items_whole(spark):
+    from opsframe.functions.sqltext import compact_sample, distill
+    items = [f"'a,{k}'" for k in range(15)]
+    short, long = f"SELECT 1 WHERE x IN ({','.join(items)})", f"SELECT 1 WHERE x IN ({','.join(['1', chr(39) + ')' + chr(39)] * 15)})"
+    frame = spark.createDataFrame([(short,), (long,)], "s string")
+    got = [r[0] for r in frame.select(compact_sample(F.col("s"))).collect()]
+    assert got[0] == short
+    assert got[1].endswith("/*... omitted 10 items ...*/)")
+    upsert = spark.createDataFrame([("INSERT INTO t (a) VALUES (1) ON DUPLICATE KEY UPDATE a=2",)], "s string")
+    assert upsert.select(distill(F.col("s"))).first()[0] == "INSERT t"
