@@ -23,7 +23,8 @@ LEAF_CHARACTERS = 256
 # (start, end, new text), in characters of the old text.
 Edit = tuple[int, int, str]
 
-PERSONAL = re.compile(r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)|(?P<number>\+?\d[\d ()-]{7,}\d)")
+# The address is looked for from its first character only, not from within a word.
+PERSONAL = re.compile(r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)|(?P<number>(?<!\d)\+?\d[\d ()-]{7,}\d)")
 
 
 def mask_personal_data(text: str) -> list[Edit]:
