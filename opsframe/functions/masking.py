@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 
 def mask_email(email: Column) -> Column:
-    """Keep the domain, replace every character before the '@' with 'x'."""
-    return F.regexp_replace(email, r"[^@](?=[^@]*@)", "x")
+    """Keep the domain, replace every character before the '@' with 'x'.
+    Text without an '@' is replaced whole."""
+    return F.when(email.contains("@"), F.regexp_replace(email, r"[^@](?=[^@]*@)", "x")).otherwise(
+        F.regexp_replace(email, r"[\s\S]", "x"))
 
 
 def mask_text(text: Column) -> Column:

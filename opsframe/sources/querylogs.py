@@ -160,7 +160,7 @@ def read_general_log(log_lines: DataFrame) -> DataFrame:
                    F.try_to_timestamp(F.col("_hd.ts")).alias("ts"),
                    F.col("_hd.thread").cast("long").alias("thread_id"),
                    F.col("_hd.command").alias("command"), arg.alias("arg"))
-    connect_db = F.regexp_extract("arg", r"\son\s+(\S+)", 1)
+    connect_db = F.regexp_extract("arg", r"\son[ \t]+(?!using\b)(\S+)", 1)
     schema = (F.when((F.col("command") == "Connect") & (connect_db != ""), connect_db)
                .when(F.col("command") == "Init DB", F.trim("arg")))
     e = e.withColumn("_db", schema)
