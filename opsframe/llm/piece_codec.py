@@ -8,7 +8,8 @@ The window therefore stays small however long the text is, and the ids equal
 those of repeated merging.
 
 Where no piece can span a gap (before a word's space mark, in most models), all
-paths meet. Words between such gaps are encoded once per task and remembered.
+paths meet. Words between such gaps are encoded once per task and remembered, and
+so are the parts of a word between characters that stand together in no piece.
 """
 
 from __future__ import annotations
@@ -57,8 +58,10 @@ class PieceCodec:
         for byte, i in self.bytes.items():
             self.texts[i] = bytes([byte])
         self.gaps_before_space = not any(" " in p.lstrip(" ") for p in self.ids)
+        self.together = {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
         self.memory: dict[str, bytes] = {}
-        self.fits: set[str] = set()
+        self.parts: dict[str, bytes] = {}
+        self.fits: dict[str, bool] = {}
         self.ends = {p: edges for p in self.ids if (edges := self._edges(p))}
 
     def _edges(self, piece: str) -> tuple[list, list] | None:
@@ -100,10 +103,8 @@ class PieceCodec:
                 j += 1
 
     def _fit(self, before: str, after: str) -> bool:
-        """``_adjacent``, remembering the pairs that fit."""
-        fits = not before or self._adjacent(before, after)
-        if fits:
-            self.fits.add(before + "\n" + after)
+        """``_adjacent``, remembering the answer."""
+        fits = self.fits[before + "\n" + after] = not before or self._adjacent(before, after)
         return fits
 
     def _piece_ids(self, piece: str) -> list[int]:
@@ -127,8 +128,10 @@ class PieceCodec:
         for end in range(1, len(text) + 1):
             for start in range(end - window if end - window > done else done, end):
                 piece = text[start:end]
-                if piece in known and ((before := last[start]) + "\n" + piece in fits or self._fit(before, piece)):
-                    break
+                if piece in known:
+                    fit = fits.get((before := last[start]) + "\n" + piece)
+                    if fit or fit is None and self._fit(before, piece):
+                        break
             last[end] = piece
             if end % (4 * window) == 0:
                 open_ends = set(range(end - window + 1, end + 1))
@@ -144,8 +147,19 @@ class PieceCodec:
                     done = meet
         yield commit(len(text))
 
+    def _encode_part(self, part: str) -> bytes:
+        coded = b"".join([struct.pack(f"<{len(run)}i", *run) for run in self.stream(part)])
+        if len(part) <= LONGEST_REMEMBERED:
+            self.parts[part] = coded
+        return coded
+
     def _encode_word(self, word: str) -> bytes:
-        return b"".join([struct.pack(f"<{len(run)}i", *run) for run in self.stream(word)])
+        if len(word) > LONGEST_REMEMBERED:
+            return self._encode_part(word)
+        together, known = self.together, self.parts
+        cuts = [0, *[i for i in range(1, len(word)) if word[i - 1:i + 1] not in together], len(word)]
+        return b"".join([known.get(part) or self._encode_part(part)
+                         for part in [word[a:b] for a, b in zip(cuts, cuts[1:])]])
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian 32-bit integers; none for NULL or empty."""
@@ -155,12 +169,15 @@ class PieceCodec:
         words = re.findall(" +[^ ]*", marked) if self.gaps_before_space else [marked]
         if len(self.memory) >= MEMORY_WORDS:
             self.memory.clear()
+        if len(self.parts) >= MEMORY_WORDS:
+            self.parts.clear()
         if len(self.fits) >= MEMORY_PAIRS:
             self.fits.clear()
         memory = self.memory
         once = {}
-        for word in set(words) - memory.keys():
-            (memory if len(word) <= LONGEST_REMEMBERED else once)[word] = self._encode_word(word)
+        for word in words:
+            if word not in memory and word not in once:
+                (memory if len(word) <= LONGEST_REMEMBERED else once)[word] = self._encode_word(word)
         if once:
             return b"".join([memory[w] if w in memory else once[w] for w in words])
         return b"".join(map(memory.__getitem__, words))

@@ -61,7 +61,7 @@ class ByteTokenizer:
         if len(self.memory) > MEMORY_WORDS:
             self.memory.clear()
         words = [split_words(t) for t in texts]
-        fresh = list(set().union(*words) - self.memory.keys())
+        fresh = [w for w in set().union(*words) if w not in self.memory]
         for word, coded in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
             self.memory[word] = np.array(coded.ids, self.id_type).tobytes()
         return words
