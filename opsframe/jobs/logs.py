@@ -19,8 +19,10 @@ def _lines(spark, base):
 
 
 def slow_log_events(spark: SparkSession, base: str) -> DataFrame:
-    """Slow-log text lines parsed into one row per query event."""
-    events, _ = ql.read_slow_log(_lines(spark, base))
+    """Slow-log text lines parsed into one row per query event. Records that
+    do not parse are written aside, with their file and line."""
+    events, rejects = ql.read_slow_log(_lines(spark, base))
+    rejects.write.parquet(f"{run_dir(spark, 'slow_log')}/rejects")
     return events
 
 

@@ -27,6 +27,7 @@ PAYLOAD_SCHEMA = ("account_id string, balance string, status string, "
                   "email string, updated_at string")
 PAYLOAD_FIELDS = ("email", "status", "balance", "updated_at")
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+BALANCE_TYPE = "decimal(14,2)"
 
 
 def parse_payload(df: DataFrame) -> DataFrame:
@@ -42,14 +43,16 @@ def _raw_account_id(payload: Column) -> Column:
 
 def payload_ok(df_key: str = "account_id") -> Column:
     """True when the payload is a JSON object for this key with a decimal
-    balance given as a string."""
+    balance given as a string, and its values fit the table's types."""
     p = F.col("_p")
     raw_id = _raw_account_id(F.col("payload"))
     raw_bal = F.get_json_object(F.col("payload"), "$.balance")
     bal_is_text = F.col("payload").rlike(r'"balance"\s*:\s*"')
     return (p.isNotNull()
             & (raw_id.try_cast("long") == F.col(df_key))
-            & raw_bal.rlike(DECIMAL_TEXT) & bal_is_text)
+            & raw_bal.rlike(DECIMAL_TEXT) & bal_is_text
+            & p["balance"].try_cast(BALANCE_TYPE).isNotNull()
+            & (p["updated_at"].isNull() | F.try_to_timestamp(p["updated_at"]).isNotNull()))
 
 
 def validated(changes: DataFrame, max_attempts: int | None = None) -> DataFrame:
@@ -74,7 +77,8 @@ def valid_changes(changes: DataFrame) -> DataFrame:
     """Valid changes with typed payload fields and an ordering position.
 
     Valid: op 'delete', or op 'insert'/'update' with a payload for this key
-    whose balance is a decimal string.
+    whose balance is a decimal string. A balance or time that the table cannot
+    hold makes a change invalid.
     """
     df = parse_payload(changes)
     ok = (F.col("op") == "delete") | (F.col("op").isin("insert", "update")
@@ -85,9 +89,9 @@ def valid_changes(changes: DataFrame) -> DataFrame:
         F.when(F.col("op") != "delete", F.col("_p.email")).alias("email"),
         F.when(F.col("op") != "delete", F.col("_p.status")).alias("status"),
         F.when(F.col("op") != "delete",
-               F.col("_p.balance").cast("decimal(14,2)")).alias("balance"),
+               F.col("_p.balance").try_cast(BALANCE_TYPE)).alias("balance"),
         F.when(F.col("op") != "delete",
-               F.to_timestamp(F.col("_p.updated_at"))).alias("updated_at")))
+               F.try_to_timestamp(F.col("_p.updated_at"))).alias("updated_at")))
 
 
 def key_states(valid: DataFrame) -> DataFrame:

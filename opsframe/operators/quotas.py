@@ -22,9 +22,9 @@ from opsframe.plans.sequences import gap_sessions_blocked
 
 def root_requests(spans: DataFrame) -> DataFrame:
     """Root spans with a client id: the requests a per-client quota sees."""
-    s = distinct_by(spans, ["trace_id", "span_id"])
-    return (s.where(F.col("parent_span_id").isNull() & F.col("client_id").isNotNull())
-             .select("client_id", "trace_id", "span_id", "start_ts"))
+    roots = (spans.where(F.col("parent_span_id").isNull() & F.col("client_id").isNotNull())
+                  .select("client_id", "trace_id", "span_id", "start_ts"))
+    return distinct_by(roots, ["trace_id", "span_id"])
 
 
 def fixed_window(events: DataFrame, key: str, ts: str, tie: str,

@@ -4,10 +4,9 @@ Row equality is strict: every column equal, NULL equal to NULL, strings
 compared exactly. Diffs are full outer joins on the key, which Spark runs as
 sort-merge joins, so both copies stream through once, however large.
 
-Chunk checksums are order-independent: a row hashes to a 60-bit integer (15
-hex digits of the MD5 of its canonical text), and a chunk is its row count,
-the XOR and the sum of its row hashes. XOR alone would cancel identical row
-pairs; the sum does not.
+Chunk checksums are order-independent: a row hashes to the two 64-bit halves of
+the MD5 of its canonical text, and a chunk is its row count and the exact sum of
+each half. Sums, unlike XOR, do not cancel identical row pairs.
 """
 
 from __future__ import annotations
@@ -25,8 +24,8 @@ def value_columns(df: DataFrame, key: str) -> list[str]:
 
 
 def row_text(df: DataFrame, cols: Sequence[str]) -> Column:
-    """Canonical text of a row: values joined by '#', then one 0/1 null flag
-    per column. Timestamps are written as epoch microseconds."""
+    """Canonical text of a row: each value after its length, so that no two rows
+    share a text, and 'n' for NULL. Timestamps are written as epoch microseconds."""
     types = dict(df.dtypes)
     parts = []
     for c in cols:
@@ -35,14 +34,14 @@ def row_text(df: DataFrame, cols: Sequence[str]) -> Column:
             v = F.unix_micros(v)
         elif types[c] == "binary":
             v = F.hex(v)
-        parts.append(F.coalesce(v.cast("string"), F.lit("")))
-    flags = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in cols])
-    return F.concat_ws("#", *parts, flags)
+        text = v.cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("n")))
+    return F.concat(*parts)
 
 
-def row_hash(df: DataFrame, cols: Sequence[str]) -> Column:
-    """60-bit hash of the canonical row text."""
-    return F.conv(F.substring(F.md5(row_text(df, cols)), 1, 15), 16, 10).cast("long")
+def hash_half(digest: Column, start: int) -> Column:
+    """The 16 hex digits of ``digest`` from ``start`` on, as an unsigned number."""
+    return F.conv(F.substring(digest, start, 16), 16, 10).cast("decimal(20,0)")
 
 
 def plan_chunks(df: DataFrame, key: str, size: int = 1000,
@@ -67,17 +66,17 @@ def plan_chunks(df: DataFrame, key: str, size: int = 1000,
     counts = keyed.groupBy("b").agg(F.count(F.lit(1)).alias("c"))
     before = counts.withColumn("offset", F.coalesce(F.sum("c").over(
         Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    ranked = (keyed.join(F.broadcast(before.select("b", "offset")), "b")
+    ranked = (keyed.join(before.select("b", "offset"), "b")
                    .withColumn("pos", F.col("offset") + F.row_number().over(
                        Window.partitionBy("b").orderBy("k"))))
     per_chunk = (ranked.groupBy(((F.col("pos") - 1) / size).cast("long").alias("c0"))
                        .agg(F.min("k").alias("lower"), F.count(F.lit(1)).alias("rows")))
     # Ranges are contiguous: each chunk reaches up to the next chunk's lower
     # bound, so keys missing from this copy still fall in exactly one chunk.
-    nxt = F.lead("lower").over(Window.orderBy("c0"))
-    return per_chunk.select((F.col("c0") + 1).cast("int").alias("chunk"), "lower",
-                            F.coalesce(nxt - 1, F.lit(bounds["hi"])).alias("upper"),
-                            "rows")
+    following = per_chunk.select((F.col("c0") - 1).alias("c0"), F.col("lower").alias("_next"))
+    return per_chunk.join(following, "c0", "left").select(
+        (F.col("c0") + 1).cast("int").alias("chunk"), "lower",
+        F.coalesce(F.col("_next") - 1, F.lit(bounds["hi"])).alias("upper"), "rows")
 
 
 def assign_chunks(df: DataFrame, key: str, chunks: DataFrame) -> DataFrame:
@@ -85,10 +84,10 @@ def assign_chunks(df: DataFrame, key: str, chunks: DataFrame) -> DataFrame:
 
     ``chunks`` must be contiguous ranges ``[lower, upper]``, as ``plan_chunks``
     makes them. The range lookup is an equi-join on a coarse key bucket plus a
-    range filter, so it never compares every row with every chunk.
+    range filter, with as many buckets as chunks, so a row meets few chunks
+    however many there are.
     """
-    lo_all, hi_all = chunks.agg(F.min("lower"), F.max("upper")).first()
-    nb = 1024
+    lo_all, hi_all, nb = chunks.agg(F.min("lower"), F.max("upper"), F.count(F.lit(1))).first()
     width = F.greatest(F.lit(1), F.ceil((hi_all - lo_all + 1) / F.lit(nb)))
 
     def bucket(c):
@@ -110,16 +109,12 @@ def assign_chunks(df: DataFrame, key: str, chunks: DataFrame) -> DataFrame:
 
 def chunk_checksums(df: DataFrame, key: str, chunks: DataFrame) -> DataFrame:
     """Per chunk: rows and an order-independent digest of the rows."""
-    cols = df.columns
-    h = df.withColumn("_h", row_hash(df, cols))
-    tagged = assign_chunks(h, key, chunks)
-    return tagged.groupBy("chunk_id").agg(
+    hashed = df.select(key, F.md5(row_text(df, df.columns)).alias("_md5"))
+    return assign_chunks(hashed, key, chunks).groupBy("chunk_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.bit_xor("_h").alias("x"),
-        F.sum(F.col("_h").cast("decimal(38,0)")).alias("s")).select(
-        "chunk_id", "rows",
-        F.concat_ws(":", F.col("rows").cast("string"), F.hex("x"),
-                    F.col("s").cast("string")).alias("hash"))
+        F.sum(hash_half(F.col("_md5"), 1)).alias("_high"),
+        F.sum(hash_half(F.col("_md5"), 17)).alias("_low")).select(
+        "chunk_id", "rows", F.concat_ws(":", "rows", "_high", "_low").alias("hash"))
 
 
 def checksum_report(src: DataFrame, dst: DataFrame, key: str,

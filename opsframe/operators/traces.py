@@ -24,9 +24,12 @@ def distinct_spans(spans: DataFrame) -> DataFrame:
 
 
 def requests(spans: DataFrame) -> DataFrame:
-    """Finished server spans with ``latency_ms`` and ``failed``."""
+    """Finished server spans, each once, with ``latency_ms`` and ``failed``.
+
+    Copies of a span are identical, so the filter comes first and reaches the scan."""
     failed = (F.col("status") == "ERROR") | F.coalesce(F.col("http_status") >= 500, F.lit(False))
-    return (spans.where((F.col("kind") == "server") & F.col("end_ts").isNotNull())
+    finished = spans.where((F.col("kind") == "server") & F.col("end_ts").isNotNull())
+    return (distinct_spans(finished)
                  .withColumn("latency_ms", (F.unix_micros("end_ts") - F.unix_micros("start_ts"))
                              / F.lit(1000.0))
                  .withColumn("failed", failed))
@@ -34,7 +37,7 @@ def requests(spans: DataFrame) -> DataFrame:
 
 def golden_signals(spans: DataFrame) -> DataFrame:
     """Traffic, errors and latency percentiles per service and hour."""
-    req = requests(distinct_spans(spans)).withColumn("window_start", hour_start(F.col("start_ts")))
+    req = requests(spans).withColumn("window_start", hour_start(F.col("start_ts")))
     keys = ["service", "window_start"]
     agg = req.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"),
                                  F.count_if("failed").alias("errors"))
@@ -48,7 +51,7 @@ def golden_signals(spans: DataFrame) -> DataFrame:
 def slo_budget(spans: DataFrame, slo: float = 0.99, rolling_days: int = 7) -> DataFrame:
     """Daily availability SLI, budget spent, and a rolling SLI over the day
     and the ``rolling_days - 1`` days before it."""
-    req = requests(distinct_spans(spans)).withColumn("day", utc_day(F.col("start_ts")))
+    req = requests(spans).withColumn("day", utc_day(F.col("start_ts")))
     daily = req.groupBy("service", "day").agg(
         F.count(F.lit(1)).alias("total"), F.count_if(~F.col("failed")).alias("good"))
     w = (Window.partitionBy("service").orderBy(F.unix_date("day"))
@@ -77,7 +80,7 @@ def burn_rate_alerts(spans: DataFrame, slo: float = 0.99, step_min: int = 5,
     a range frame of ``k`` step rows, one row per service and step.
     """
     step_us = step_min * 60 * 1_000_000
-    req = requests(distinct_spans(spans))
+    req = requests(spans)
     us = F.unix_micros("start_ts")
     req = req.withColumn("_step", F.ceil(us / F.lit(step_us)).cast("long"))
     per_step = req.groupBy("service", "_step").agg(
@@ -120,7 +123,7 @@ def concurrency_profile(spans: DataFrame, bucket_s: int = 60) -> DataFrame:
     maximum of end times within the bucket.
     """
     b_us = bucket_s * 1_000_000
-    req = requests(distinct_spans(spans)).select(
+    req = requests(spans).select(
         "service", F.unix_micros("start_ts").alias("s"), F.unix_micros("end_ts").alias("e"))
     first_b = F.floor(F.col("s") / b_us)
     last_b = F.floor((F.greatest(F.col("e"), F.col("s") + 1) - 1) / b_us)
@@ -229,7 +232,6 @@ def tail_sample(spans: DataFrame, slow_ms: float = 1000.0, rate: float = 0.02) -
 
 def tenant_spans(spans: DataFrame, principal: str) -> DataFrame:
     """Spans of the traces whose root belongs to ``principal``."""
-    s = distinct_spans(spans)
-    visible = (s.where(F.col("parent_span_id").isNull() & (F.col("client_id") == principal))
-                .select("trace_id").distinct())
-    return s.join(visible, "trace_id", "left_semi").select("trace_id", "span_id", "service", "name")
+    visible = (spans.where(F.col("parent_span_id").isNull() & (F.col("client_id") == principal))
+                    .select("trace_id").distinct())
+    return distinct_spans(spans).join(visible, "trace_id", "left_semi").select("trace_id", "span_id", "service", "name")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsframe.plans.common import distinct_by
+from opsframe.plans.common import distinct_by, materialize
 from opsframe.plans.sequences import carry_forward_blocked
 
 FILE_KEY = ["file_name", "line_no"]
@@ -57,7 +57,8 @@ def slow_log_records(log_lines: DataFrame) -> DataFrame:
     A record starts at a ``# Time:`` line, or at ``# User@Host:`` when no
     ``# Time:`` line is right before it, and runs to the next record. Server
     banners belong to no record. The schema is the one from ``use db;`` in
-    the record or the last earlier one of the file.
+    the record or the last earlier one of the file. Lines starting with ``#``
+    are headers up to the record's first other line, and statement text after it.
     """
     lines = distinct_by(log_lines.where(F.col("source") == "slow"), FILE_KEY).select(
         "host", "file_name", "line_no", "line")
@@ -77,8 +78,7 @@ def slow_log_records(log_lines: DataFrame) -> DataFrame:
     line = F.col("line")
     admin = F.regexp_extract(line, ADMIN_LINE, 1)
     body = (F.when(line.rlike(ADMIN_LINE), F.concat(F.lit("administrator command: "), admin))
-             .when(line.startswith("# ") | line.rlike(USE_LINE) | line.rlike(SET_TIMESTAMP),
-                   F.lit(None))
+             .when(line.rlike(USE_LINE) | line.rlike(SET_TIMESTAMP), F.lit(None))
              .otherwise(line))
     stats = F.when(line.rlike(STATS_LINE), line)
     uh = F.when(line.rlike(r"^# User@Host:"), line)
@@ -86,8 +86,11 @@ def slow_log_records(log_lines: DataFrame) -> DataFrame:
         F.max(F.when(is_time, F.regexp_extract(line, TIME_LINE, 1))).alias("_ts"),
         F.max(uh).alias("_uh"), F.max(stats).alias("_stats"),
         F.max_by("_db", "line_no").alias("db"),
+        F.min(F.when(~line.startswith("# "), F.col("line_no"))).alias("_after_headers"),
         F.array_sort(F.collect_list(F.when(body.isNotNull(), F.struct("line_no", body.alias("t")))))
          .alias("_body"))
+    rec = rec.withColumn("_body", F.filter("_body", lambda x: ~x["t"].startswith("# ") | F.coalesce(
+        x["line_no"] > F.col("_after_headers"), F.lit(False))))
     text = F.array_join(F.transform("_body", lambda x: x["t"]), "\n")
     text = F.regexp_replace(text, r";\s*$", "")
     out = rec.select(
@@ -124,8 +127,9 @@ SLOW_COLUMNS = ["file_name", "line_no", "host", "ts", "user_name", "client_host"
 
 def read_slow_log(log_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(events, rejects)``: parsed records, and records whose header
-    numbers do not parse, kept aside with their file and line."""
-    rec = slow_log_records(log_lines)
+    numbers do not parse, with their file and line. The lines are parsed once,
+    into a table that both read."""
+    rec = materialize(slow_log_records(log_lines), "slow-log-records")
     return (rec.where("valid").select(*SLOW_COLUMNS),
             rec.where(~F.col("valid")).select("file_name", "line_no", "host"))
 

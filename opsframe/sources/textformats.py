@@ -9,6 +9,8 @@ regular expressions over columns, so it runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,21 +174,23 @@ def read_binlog_text(lines: DataFrame) -> DataFrame:
                       sql.alias("sql_text")))
 
 
-def pair_requests(packets: DataFrame, client: str = "client", ts: str = "ts",
-                  direction: str = "direction") -> DataFrame:
-    """Timed requests from captured packets per client: a run of request
+def pair_requests(packets: DataFrame, connection: Sequence[str] = ("client", "connection"),
+                  ts: str = "ts", direction: str = "direction") -> DataFrame:
+    """Timed requests from captured packets per connection: a run of request
     packets followed by a run of response packets is one request, from the
     first request packet to the last response packet. A run of requests
-    with no response after it is dropped."""
-    runs = islands(packets, [client], [ts], [direction], "_run")
-    per = runs.groupBy(client, "_run").agg(
+    with no response after it is dropped. Parallel requests of a client use
+    connections of their own, so they are not mixed."""
+    keys = list(connection)
+    runs = islands(packets, keys, [ts], [direction], "_run")
+    per = runs.groupBy(*keys, "_run").agg(
         F.first(direction).alias("_dir"), F.min(ts).alias("_first"), F.max(ts).alias("_last"),
         F.count(F.lit(1)).alias("_packets"))
     req = per.where(F.col("_dir") == "request")
     resp = per.where(F.col("_dir") == "response").select(
-        client, (F.col("_run") - 1).alias("_run"), F.col("_last").alias("end_ts"),
+        *keys, (F.col("_run") - 1).alias("_run"), F.col("_last").alias("end_ts"),
         F.col("_packets").alias("response_packets"))
-    return (req.join(resp, [client, "_run"])
-               .select(client, F.col("_first").alias("start_ts"), "end_ts",
+    return (req.join(resp, [*keys, "_run"])
+               .select(*keys, F.col("_first").alias("start_ts"), "end_ts",
                        ((F.unix_micros("end_ts") - F.unix_micros("_first")) / 1e6).alias("elapsed_s"),
                        F.col("_packets").alias("request_packets"), "response_packets"))

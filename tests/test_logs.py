@@ -207,3 +207,17 @@ def test_resolve_identity_as_of(spark, lines, error_rows):
         want[(r["file_name"], r["line_no"])] = name
     got = {(x.file_name, x.line_no): x.node_name for x in cl.resolve_identity(cl.error_lines(lines)).collect()}
     assert got == want
+
+
+def test_comment_lines_of_a_slow_statement_are_kept(spark):
+    # A made-up record whose statement holds comment lines, and one with a bad header.
+    text = ["# Time: 2024-03-04T00:00:01.000000Z", "# User@Host: app[app] @ web [10.0.0.1]  Id: 7",
+            "# Query_time: 0.5  Lock_time: 0.1 Rows_sent: 1  Rows_examined: 2", "SET timestamp=1709510401;",
+            "# first", "SELECT 1", "# second", "FROM t;",
+            "# Time: 2024-03-04T00:00:02.000000Z", "# User@Host: app[app] @ web [10.0.0.1]  Id: 7",
+            "# Query_time: soon  Lock_time: 0.1 Rows_sent: 1  Rows_examined: 2", "SELECT 2;"]
+    lines = spark.createDataFrame([("h", "slow", "f", i + 1, t) for i, t in enumerate(text)],
+                                  "host string, source string, file_name string, line_no long, line string")
+    events, rejects = ql.read_slow_log(lines)
+    assert [(r.line_no, r.sql_text) for r in events.collect()] == [(1, "# first\nSELECT 1\n# second\nFROM t")]
+    assert [(r.file_name, r.line_no) for r in rejects.collect()] == [("f", 9)]

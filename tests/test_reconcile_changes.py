@@ -212,3 +212,28 @@ def test_shard_shares(spark, primary):
         sub = [r for r in rows if r.scheme == scheme]
         assert len(sub) == 8 and abs(sum(r.share for r in sub) - 1) < 1e-9
     assert all(abs(r.share - 0.125) <= 0.02 for r in rows if r.scheme == "hash")
+
+
+def test_checksums_tell_values_apart_that_join_alike(spark):
+    chunks = spark.createDataFrame([(1, 1, 9, 4)], "chunk int, lower bigint, upper bigint, rows bigint")
+    one = [(1, "a#b", "c"), (2, "", None), (3, "1:a", ""), (4, "n", None)]
+    for changed in [(1, "a", "b#c"), (2, None, ""), (3, "1", ":a"), (4, None, "n")]:
+        other = [changed if r[0] == changed[0] else r for r in one]
+        a, b = (spark.createDataFrame(rows, "k long, v string, w string") for rows in (one, other))
+        report = {r.chunk: r.differs for r in rc.checksum_report(a, b, "k", chunks).collect()}
+        assert report == {"1": True, "below": False, "above": False}
+        assert not rc.checksum_report(a, a.repartition(3), "k", chunks).where("differs").count()
+
+
+def test_changes_that_do_not_fit_the_table_are_invalid(spark):
+    def payload(balance, updated_at):
+        return json.dumps({"account_id": 1, "balance": balance, "status": "active", "email": "a@b",
+                           "updated_at": updated_at})
+    good = payload("1.50", "2024-03-01T00:00:00Z")
+    rows = [(0, 1, good), (0, 2, payload("1.50", "soon")), (0, 3, payload("1" * 15, "2024-03-01T00:00:00Z"))]
+    changes = spark.createDataFrame(rows, "partition_id int, msg_offset long, payload string").select(
+        "*", F.lit(1).cast("long").alias("account_id"), F.lit("update").alias("op"),
+        F.lit("2024-03-02").cast("timestamp").alias("ts"), F.lit(1).alias("attempt"))
+    assert [r.msg_offset for r in ch.valid_changes(changes).collect()] == [1]
+    reasons = {r.msg_offset: r.reason for r in ch.validated(changes).collect()}
+    assert reasons == {1: None, 2: "malformed", 3: "malformed"}

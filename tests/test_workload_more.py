@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsframe.functions.sqltext import _shorten_one
+from opsframe.jobs import statements
 from opsframe.operators import textlogs as tl
 from opsframe.operators import workload as wl
 from opsframe.sources.tables import read_table
@@ -120,3 +121,13 @@ def test_compact_sample_by_hand():
     assert _shorten_one("INSERT INTO t (a) VALUES (1),(2),(3)", 20, 2000) == "INSERT INTO t (a) VALUES (1)"
     assert _shorten_one("SELECT /*! STRAIGHT_JOIN */ 1", 20, 2000) == "SELECT /*! STRAIGHT_JOIN */ 1"
     assert len(_shorten_one("SELECT " + "x" * 5000, 20, 2000)) == 2000
+
+
+def test_table_usage_by_hand(spark, tmp_path):
+    rows = [(1, "INSERT INTO t SELECT * FROM t"), (2, "insert into A.x select 1 from b, c join d on 1 = 1"),
+            (3, "UPDATE u JOIN v ON u.i = v.i SET u.a = 1"), (4, "SELECT 1"), (4, "SELECT 1"), (5, "DELETE FROM w WHERE i = 1")]
+    spark.createDataFrame(rows, "event_id long, sql_text string").write.parquet(str(tmp_path / "query_log.parquet"))
+    got = {(r.table, r.access, r.n) for r in statements.table_usage(spark, str(tmp_path)).collect()}
+    assert got == {("t", "read", 1), ("t", "write", 1), ("t>t", "flow", 1), ("a.x", "write", 1),
+                   *[(t, "read", 1) for t in "bcdv"], *[(f"{t}>a.x", "flow", 1) for t in "bcd"],
+                   ("u", "write", 1), ("w", "write", 1)}
