@@ -3,7 +3,7 @@ counter snapshots, structured JSON logs, decoded binary logs, and packet
 request/response pairing.
 
 Each reader is a Spark job over text read from files (``spark.read.text``,
-whole files where statement order matters) or over a line table; parsing is
+which splits large files between tasks) or over a line table; parsing is
 regular expressions over columns, so it runs on the executors.
 """
 
@@ -16,27 +16,54 @@ from pyspark.sql import functions as F
 
 from opsframe.plans.sequences import carry_forward_blocked, islands
 
+def _read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """Text between separators: ``file_name, value``, and the place of each
+    record as ``_split`` (where its part of the file starts) and ``_at``
+    (ascending within that part)."""
+    return spark.read.text(path, lineSep=separator).select(
+        F.input_file_name().alias("file_name"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_at"), "value")
+
+
+def _numbered(records: DataFrame, order: Sequence[str], out: str) -> DataFrame:
+    """Number the records of each file from 1, in file order.
+
+    Windows run within one part of a file; a small table with the number of
+    records in each part gives where its numbers start.
+    """
+    part = ["file_name", "_split"]
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = records.groupBy(*part).agg(F.count(F.lit(1)).alias("_n")).select(
+        *part, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+    return (records.withColumn("_inside", inside).join(starts, part)
+                   .withColumn(out, F.col("_before") + F.col("_inside"))
+                   .drop("_split", "_before", "_inside", *order))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path``: ``file_name, line_no, line``."""
+    lines = _numbered(_read_records(spark, path, "\n"), ["_at"], "line_no")
+    return lines.select("file_name", "line_no", F.col("value").alias("line"))
+
+
 # Statements end with ';' at the end of a line (spaces allowed before the
 # line break), as script dumps write them. Splitting on that boundary keeps
 # semicolons inside a line (in literals or comments) within their statement.
+# Files are read by the plain form; the pattern finds the others, and the ';'
+# that ends a file without a line break.
+PLAIN_END = ";\n"
 STATEMENT_END = r";[ \t]*(?:\r?\n|$)"
 
 
-def split_statements(scripts: DataFrame, text_col: str = "value",
-                     end: str = STATEMENT_END) -> DataFrame:
-    """One row per statement of each script: ``file_name, statement_no,
-    sql_text`` (trimmed, empty statements dropped)."""
-    parts = scripts.select("file_name", F.posexplode(F.split(F.col(text_col), end)).alias("pos", "s"))
-    parts = parts.withColumn("sql_text", F.trim("s")).where(F.col("sql_text") != "")
-    w = Window.partitionBy("file_name").orderBy("pos")
-    return parts.select("file_name", F.row_number().over(w).alias("statement_no"), "sql_text")
-
-
 def read_statements(spark: SparkSession, path: str) -> DataFrame:
-    """Statements of the SQL script files under ``path``."""
-    scripts = spark.read.text(path, wholetext=True).withColumn(
-        "file_name", F.input_file_name())
-    return split_statements(scripts)
+    """Statements of the SQL script files under ``path``: ``file_name,
+    statement_no, sql_text`` (trimmed, empty statements dropped)."""
+    parts = _read_records(spark, path, PLAIN_END).select(
+        "file_name", "_split", "_at", F.posexplode(F.split("value", STATEMENT_END)).alias("_pos", "s"))
+    parts = parts.withColumn("sql_text", F.trim("s")).where(F.col("sql_text") != "").drop("s")
+    return _numbered(parts, ["_at", "_pos"], "statement_no").select(
+        "file_name", F.col("statement_no").cast("int").alias("statement_no"), "sql_text")
 
 
 CREATE = r"(?is)^\s*create\s+table\s+(?:if\s+not\s+exists\s+)?`?([\w$]+)`?\s*\((.*)\)[^)]*$"
