@@ -1,8 +1,8 @@
 """Document quality by similarity-weighted votes of labelled neighbours.
 
-The terms of a text are the kinds of its neighbouring characters (letters,
-digits, marks and so on, three at a time) and words that repeat a word shortly
-before. Terms are weighted by rarity and projected onto the leading singular
+The terms of a text are its words (hashed to a fixed number of terms), the kinds
+of its neighbouring characters (letters, digits, marks and so on, three at a
+time) and words that repeat a word shortly before. Terms are weighted by rarity and projected onto the leading singular
 directions of the labelled sample (latent semantic analysis). Every document is
 then compared with every labelled vector, block by block, and the most similar
 ones vote with their similarity as weight.
@@ -10,6 +10,7 @@ ones vote with their similarity as weight.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -32,8 +33,11 @@ _KIND_OF = np.zeros(256, np.uint16)
 for _number, _characters in enumerate(_KINDS, start=1):
     _KIND_OF[list(_characters.encode())] = _number
 _KIND_COUNT = len(_KINDS) + 1
+_TRIPLES = _KIND_COUNT ** 3
 _LAGS = 8
-TERMS = _KIND_COUNT ** 3 + _LAGS
+# Words that share a hashed term are counted together.
+_WORDS = 4096
+TERMS = _TRIPLES + _LAGS + _WORDS
 
 
 def term_counts(texts: Sequence[str | None]) -> np.ndarray:
@@ -44,15 +48,24 @@ def term_counts(texts: Sequence[str | None]) -> np.ndarray:
         kinds = _KIND_OF[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)]
         if len(kinds) > 2:
             triples = (kinds[:-2] * _KIND_COUNT + kinds[1:-1]) * _KIND_COUNT + kinds[2:]
-            counts[i, :-_LAGS] = np.bincount(triples, minlength=TERMS - _LAGS)
+            counts[i, :_TRIPLES] = np.bincount(triples, minlength=_TRIPLES)
         words = hashes[bounds[i]:bounds[i + 1]]
         for lag in range(1, min(_LAGS, len(words) - 1) + 1):
-            counts[i, TERMS - lag] = np.count_nonzero(words[lag:] == words[:-lag])
+            counts[i, _TRIPLES + lag - 1] = np.count_nonzero(words[lag:] == words[:-lag])
+        counts[i, -_WORDS:] = np.bincount((words % np.uint64(_WORDS)).astype(np.int64), minlength=_WORDS)
     return counts
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    """Scale ``rows`` to length 1, in place: they can be most of the memory in use."""
+    rows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-9)[:, None]
+    return rows
+
+
+def _weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    rows = np.log1p(counts)
+    rows *= rarity
+    return _unit(rows)
 
 
 @dataclass(frozen=True)
@@ -64,7 +77,7 @@ class QualityModel:
     labels: np.ndarray
 
     def project(self, counts: np.ndarray) -> np.ndarray:
-        return _unit(_unit(np.log1p(counts) * self.rarity) @ self.directions)
+        return _unit(_weighted(counts, self.rarity) @ self.directions)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Weighted share of label 1 among the nearest labelled vectors.
@@ -85,7 +98,7 @@ class QualityModel:
 def fit_model(counts: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> QualityModel:
     """Latent directions of labelled term counts, by randomised subspace iteration."""
     rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 0.1
-    weighted = _unit(np.log1p(counts) * rarity)
+    weighted = _weighted(counts, rarity)
     width = max(1, min(dimensions, len(counts)))
     basis = np.random.default_rng(0).standard_normal((counts.shape[1], width)).astype(np.float32)
     for _ in range(6):
@@ -106,7 +119,8 @@ def train(labelled: DataFrame, label_col: str, id_col: str = "doc_id", text_col:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for part in batches_of(texts):
-                rows = [row.tobytes() for row in term_counts(texts[part])]
+                # Most counts are 0, so packed rows are small.
+                rows = [zlib.compress(row.tobytes(), 1) for row in term_counts(texts[part])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[part.start:part.stop], pa.array(rows, pa.binary())], ["label", "counts"])
 
@@ -115,7 +129,9 @@ def train(labelled: DataFrame, label_col: str, id_col: str = "doc_id", text_col:
     picked = [rows.filter(F.col("label") == label).orderBy("place", "text").limit(per_label) for label in (0, 1)]
     found = picked[0].union(picked[1]).select("label", "text").mapInArrow(
         count, "label int, counts binary").toPandas()
-    counts = np.frombuffer(b"".join(found["counts"]), np.float32).reshape(-1, TERMS)
+    counts = np.empty((len(found), TERMS), np.float32)
+    for row, packed in zip(counts, found["counts"]):
+        row[:] = np.frombuffer(zlib.decompress(packed), np.float32)
     return fit_model(counts, found["label"].to_numpy())
 
 

@@ -19,6 +19,19 @@ def test_held_out_documents_are_told_apart(spark, small):
     assert ((scores.score >= 0.5) == (scores.quality == 1)).mean() > 0.93
 
 
+def test_texts_of_one_pattern_are_told_apart_by_their_words():
+    # Invented texts: plain words, and nonsense with letters, case and marks in the same places.
+    rng = np.random.default_rng(1)
+    plain, nonsense = "river green hill stone water".split(), "rvxqz gkpwt hzzq sxjqv wqkrt".split()
+    order = [rng.permutation(5) for _ in range(40)]
+    texts = [" ".join(words[i] for i in o) + "." for words in (plain, nonsense) for o in order]
+    labels = np.repeat([1, 0], 40)
+    learned = np.arange(80) % 4 > 0
+    counts = term_counts(texts)
+    scores = fit_model(counts[learned], labels[learned]).score(counts[~learned])
+    assert ((scores > 0.5) == (labels[~learned] == 1)).all()
+
+
 def test_odd_rows_have_scores(spark):
     # Invented texts: clean prose against shouting.
     clean, loud = "the river runs by the green hill, and on.", "BUY!! NOW!! CHEAP!! DEALS!!"
