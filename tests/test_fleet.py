@@ -223,3 +223,11 @@ def test_config_drift_baseline(spark):
     got = {(r.host, r.variable): (r.value, r.baseline, r.hosts_with_baseline)
            for r in au.config_drift(df).collect()}
     assert got == {("c", "sync_binlog"): ("0", "1", 3), ("d", "long_query_time"): (None, "2", 3)}
+
+
+def test_config_drift_keeps_host_names_out_of_the_plan(spark):
+    rows = [(f"db-{i}", "variables", v, "1", 1) for i in range(4) for v in ("a", "b")[:1 + (i < 3)]]
+    df = spark.createDataFrame(rows, "host string, source string, variable string, value string, line_no int")
+    drift = au.config_drift(df)
+    assert "db-" not in drift._jdf.queryExecution().analyzed().toString()
+    assert [(r.host, r.variable, r.value) for r in drift.collect()] == [("db-3", "b", None)]

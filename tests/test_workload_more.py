@@ -131,3 +131,12 @@ def test_table_usage_by_hand(spark, tmp_path):
     assert got == {("t", "read", 1), ("t", "write", 1), ("t>t", "flow", 1), ("a.x", "write", 1),
                    *[(t, "read", 1) for t in "bcdv"], *[(f"{t}>a.x", "flow", 1) for t in "bcd"],
                    ("u", "write", 1), ("w", "write", 1)}
+
+
+def test_statement_time_has_a_row_for_each_host_and_verb(spark, small, ev):
+    got = statements.statement_time_profile(spark, small)
+    assert got.columns == ["host", "verb", "query_time"]
+    found = got.toPandas()
+    assert not found.duplicated(["host", "verb"]).any() and found.verb.nunique() > 3
+    want = ev.groupby("host").query_time.sum()
+    assert np.allclose(found.groupby("host").query_time.sum()[want.index], want)
