@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsframe.llm import (multiset_hash, ngram_join, piece_codec, quality_rules, quality_vote, source_mix,
+from opsframe.llm import (multiset_hash, ngram_join, page_text, piece_codec, quality_rules, quality_vote, source_mix,
                           token_records, token_trees, warc)
 
 
@@ -102,3 +102,8 @@ def edited_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Token counts of every document, before and after masking personal data."""
     counted = token_trees.count_with_edits(table(spark, base, "documents"), vocabulary("byte_bpe_50k.json"))
     return counted.drop("token_sums").withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_text(table(spark, base, "pages")).withColumnRenamed("id", "page_id")
