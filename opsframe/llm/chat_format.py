@@ -89,12 +89,14 @@ def link_calls(turns: DataFrame) -> DataFrame:
 def format_chats(turns: DataFrame, schemas: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """``(conv_id, turn, at, step, line, problem)`` for every row of ``turns``.
 
-    Sorted by ``at`` and ``step``, the lines of a conversation have each call
+    Sorted by ``at``, ``step`` and ``turn``, the lines of a conversation have each call
     after the results it uses, and each result after its call. ``line`` is JSON
     with sorted keys and without white space. ``problem`` is NULL for a sound
     row. Calls and results without an id, or without a partner, are kept in
-    place and say so.
+    place and say so. Columns other than ``conv_id``, ``turn``, ``role``, ``text``,
+    ``call_id``, ``name``, ``arguments`` and ``after`` are ignored.
     """
+    turns = turns.select("conv_id", "turn", "role", "text", "call_id", "name", "arguments", "after")
     linked = link_calls(turns)
     keyed = turns.withColumn("key", F.when(
         F.col("role").isin("call", "result") & F.col("call_id").isNotNull(), F.struct("conv_id", "call_id")))

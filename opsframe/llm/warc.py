@@ -60,7 +60,8 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
 def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int = 0) -> DataFrame:
     """Write one record for each row of ``pages(page_id, url, html)``; one row per file.
 
-    Returns ``(path, n_records)``. A NULL page has an empty payload. Rows that
+    Returns ``(path, n_records)``. A NULL page has an empty payload, and a NULL id
+    reads back as NULL. Rows that
     repeat both id and payload are repeated records of the same type.
     """
     folder = folder or run_dir(pages.sparkSession, "warc")
@@ -69,7 +70,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
     repeats = resolve_revisits(pages, least_bytes).select(
         F.col("page_id").alias("of_page"), F.col("digest").alias("of_digest"), "refers_to")
     decided = pages.select("page_id", "url", payload.alias("html")).join(
-        repeats, (F.col("page_id") == F.col("of_page")) & (F.sha1(F.encode("html", "UTF-8")) == F.col("of_digest")), "left")
+        repeats, F.col("page_id").eqNullSafe(F.col("of_page")) & (F.sha1(F.encode("html", "UTF-8")) == F.col("of_digest")), "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, count = shared_files.new_part(folder, ".warc.gz"), 0
@@ -107,7 +108,11 @@ def parse_record(data: bytes) -> dict:
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if fields["WARC-Type"] == "response" and b32encode(sha1(body).digest()).decode() != digest:
         raise ValueError(f"{fields['WARC-Record-ID']} does not match its payload digest")
-    number = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
+
+    def number(name: str) -> int | None:
+        value = fields.get(name, "").strip("<>").rpartition(":")[2]
+        return int(value) if value.lstrip("-").isdigit() else None
+
     return {"page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"],
             "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]), "payload_digest": digest,
             "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"),

@@ -92,6 +92,8 @@ def test_calls_are_linked_ordered_checked_and_serialised(spark):
         5: "missing argument: b", 6: "unknown tool", 7: "arguments are not a JSON object", 8: "call without a result",
         9: "unknown argument"}
     assert format_chats(turns.limit(0), SCHEMAS).count() == 0
+    clashing = turns.selectExpr("*", *[f"'x' AS {name}" for name in ("depth", "called", "answered", "ready", "circular", "key")])
+    assert sorted(map(str, format_chats(clashing, SCHEMAS).collect())) == sorted(map(str, got))
 
 
 def test_long_chains_of_calls_keep_their_order(spark):
