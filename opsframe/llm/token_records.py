@@ -32,6 +32,8 @@ INDEX_ENTRY = np.dtype([("id", "<i8"), ("offset", "<i8"), ("tokens", "<i8")])
 # Encoded words remembered by a task before it starts afresh.
 MEMORY_WORDS = 1_000_000
 READ_BYTES = 4 << 20
+# Text encoded at once: more of it shares words.
+ENCODED_BYTES = 8 << 20
 # Byte-level pre-tokens never span a gap between a visible character and white
 # space. Runs of other white space are rare and stay with what surrounds them.
 WORD = re.compile("[ \n]*[^ \n]+|[ \n]+")
@@ -46,6 +48,19 @@ def split_words(text: str | None) -> list[str]:
     return GAP.split(text) if OTHER_SPACE.search(text) else WORD.findall(text)
 
 
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 where a space or line feed follows a visible character.
+
+    No token spans such a place. Characters of two bytes from U+00C0 on are all
+    visible, and so are those of three bytes from U+4000 to U+DFFF.
+    """
+    at = np.flatnonzero((data[1:] == 32) | (data[1:] == 10))
+    last, second, third = data[at], data[np.maximum(at - 1, 0)], data[np.maximum(at - 2, 0)]
+    visible = (last > 32) & (last < 127)
+    visible |= (last > 127) & (((second >= 0xC3) & (second <= 0xDF)) | ((second > 127) & (third >= 0xE4) & (third <= 0xED)))
+    return at[visible] + 1
+
+
 class ByteTokenizer:
     """A byte-level BPE tokenizer that remembers the ids of words."""
 
@@ -54,6 +69,8 @@ class ByteTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True    # their names in a text are ordinary text
         self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        # Struct codes of little-endian integers are quicker than numpy for a few ids.
+        self.pack = lambda ids: struct.pack(f"<{len(ids)}{'H' if self.id_type == '<u2' else 'I'}", *ids)
         self.memory: dict[str, bytes] = {}
 
     def words(self, texts: list[str | None]) -> list[list[str]]:
@@ -61,14 +78,42 @@ class ByteTokenizer:
         if len(self.memory) > MEMORY_WORDS:
             self.memory.clear()
         words = [split_words(t) for t in texts]
-        fresh = [w for w in set().union(*words) if w not in self.memory]
-        for word, coded in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.memory[word] = np.array(coded.ids, self.id_type).tobytes()
+        self._learn([w for w in set().union(*words) if w not in self.memory])
         return words
 
+    def _learn(self, fresh: list[str]) -> None:
+        for word, coded in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
+            self.memory[word] = self.pack(coded.ids)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Token ids of each text, as integers of ``id_type``; NULL has none."""
-        return [b"".join(map(self.memory.__getitem__, found)) for found in self.words(texts)]
+        """Token ids of each text, as integers of ``id_type``; NULL has none.
+
+        Each different word is looked up once, and the ids are put together in numpy.
+        """
+        coded = [(t or "").encode() for t in texts]
+        data, bounds = b"".join(coded), np.cumsum([0, *map(len, coded)])
+        if not data:
+            return [b""] * len(texts)
+        begins = np.zeros(len(data) + 1, bool)
+        begins[word_starts(np.frombuffer(data, np.uint8))] = True
+        begins[bounds] = True
+        offsets = np.flatnonzero(begins).astype(np.int32)
+        starts = offsets[:-1]
+        words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
+        if len(self.memory) > MEMORY_WORDS:
+            self.memory.clear()
+        known = words.dictionary.to_numpy(zero_copy_only=False).tolist()     # quicker than to_pylist
+        self._learn([w for w in known if w not in self.memory])
+        ids = [self.memory[w] for w in known]
+        width = np.dtype(self.id_type).itemsize
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // width
+        flat, firsts = np.frombuffer(b"".join(ids), self.id_type), np.cumsum(sizes) - sizes
+        order = words.indices.to_numpy()
+        lengths = sizes[order]
+        ends = np.cumsum(lengths)
+        gathered = flat[np.repeat(firsts[order] - (ends - lengths), lengths) + np.arange(ends[-1])].tobytes()
+        cuts = np.append(0, ends)[np.searchsorted(starts, bounds)] * width
+        return [gathered[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
 
 @lru_cache(maxsize=2)
@@ -91,7 +136,7 @@ def write_records(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str
     Returns ``(part, path, index_path, id_type, n_records, n_tokens)``. Files go
     to ``folder``, or to a new one under the shared work folder. ``end_id``
     closes each document. NULL and empty texts are records with the end id only,
-    and repeated rows are repeated records.
+    a NULL id is stored as 0, and repeated rows are repeated records.
     """
     folder = folder or run_dir(docs.sparkSession, "token-records")
 
@@ -103,7 +148,7 @@ def write_records(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str
         with shared_files.create(path) as out:
             for batch in batches:
                 ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-                for part in batches_of(texts):
+                for part in batches_of(texts, ENCODED_BYTES):
                     data = [struct.pack("<q", i or 0) + coded + end
                             for i, coded in zip(ids[part], coder.encode(texts[part]))]
                     for doc_id, record in zip(ids[part], frame(data)):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from opsframe.llm import multiset_hash, token_records, warc
 from opsframe.llm.checksums import crc32c
+from opsframe.llm.token_records import ByteTokenizer
 
 
 def test_crc32c_known_values():
@@ -65,6 +66,8 @@ def test_archives_hold_each_payload_once(spark, scratch):
         assert r.payload == (None if page_id in groups else payload)
     first = files.first().path.removeprefix("file:")
     assert gzip.open(first).read(8) in (b"WARC/1.1", b"")
+    nameless = warc.write_archives(frame.selectExpr("CAST(NULL AS LONG) AS page_id", "url", "html"), folder=f"{scratch}/nameless")
+    assert [r.page_id for r in warc.read_archives(nameless).collect()] == [None] * frame.count()
     longer = warc.write_archives(frame, folder=f"{scratch}/longer", least_bytes=5)
     assert {r.page_id for r in warc.read_archives(longer).filter("record_type = 'revisit'").collect()} == {1, 2}
 
@@ -111,3 +114,13 @@ def test_likeness_follows_the_shared_part(spark):
     marks = pairs.select(*[multiset_hash.fingerprint(F.col(c)).alias(c) for c in "abc"])
     half, none, same = marks.select(*[F.avg(multiset_hash.likeness(F.col("a"), F.col(c))) for c in "bca"]).first()
     assert abs(half - 0.5) < 0.08 and none < 0.12 and same == 1
+
+
+def test_ids_equal_encoding_whole_texts():
+    # Texts of random pieces, made up for the test: kinds of white space next to letters of many scripts.
+    coder = ByteTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(8)
+    pieces = ["a", " ", "\n", "\t", "é", " ", " ", "中", "　", "ж", "don't", "12", "!", "😀", "\x85", "<|endoftext|>", "퟿"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(2000)] + [None, ""]
+    for text, ids in zip(texts, coder.encode(texts)):
+        assert np.frombuffer(ids, coder.id_type).tolist() == coder.tokenizer.encode(text or "", add_special_tokens=False).ids
