@@ -107,28 +107,32 @@ def fit_model(counts: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIO
     return QualityModel(rarity, basis, _unit(weighted @ basis), labels.astype(np.float32))
 
 
-def train(labelled: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text",
+def train(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text",
           per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
     """Fit on at most ``per_label`` documents of label 0 and as many of label 1.
 
-    The sample is the first documents by a hash of the id, so it does not depend
-    on row order. Rows without a label are left out.
+    ``labels`` has the ids of labelled documents and their labels. The sample is the
+    first of them by a hash of the id, so it does not depend on row order, and only
+    its texts are fetched. Rows without a label are left out.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            texts = batch.column(2).to_pylist()
             for part in batches_of(texts):
                 # Most counts are 0, so packed rows are small.
                 rows = [zlib.compress(row.tobytes(), 1) for row in term_counts(texts[part])]
+                size = part.stop - part.start
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[part.start:part.stop], pa.array(rows, pa.binary())], ["label", "counts"])
-
-    rows = labelled.select(F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"),
-                           F.xxhash64(F.col(id_col)).alias("place"))
-    picked = [rows.filter(F.col("label") == label).orderBy("place", "text").limit(per_label) for label in (0, 1)]
-    found = picked[0].union(picked[1]).select("label", "text").mapInArrow(
-        count, "label int, counts binary").toPandas()
+                    [batch.column(0).slice(part.start, size), batch.column(1).slice(part.start, size),
+                     pa.array(rows, pa.binary())], ["place", "label", "counts"])
+
+    named = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"),
+                          F.xxhash64(F.col(id_col)).alias("place"))
+    first, second = [named.filter(F.col("label") == label).orderBy("place", "id").limit(per_label) for label in (0, 1)]
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = texts.join(F.broadcast(first.union(second)), "id").select("place", "label", "text").mapInArrow(
+        count, "place long, label int, counts binary").toPandas().sort_values(["label", "place", "counts"])
     counts = np.empty((len(found), TERMS), np.float32)
     for row, packed in zip(counts, found["counts"]):
         row[:] = np.frombuffer(zlib.decompress(packed), np.float32)

@@ -51,9 +51,8 @@ def held_out(doc_id="doc_id"):
 
 def quality_model(spark: SparkSession, base: str) -> quality_vote.QualityModel:
     """The classifier of ``labels.quality``, fitted without the held-out documents."""
-    labels = table(spark, base, "labels").filter(~held_out()).select("doc_id", "quality")
-    labelled = table(spark, base, "documents").select("doc_id", "text").join(labels, "doc_id")
-    return quality_vote.train(labelled, "quality")
+    labels = table(spark, base, "labels").filter(~held_out())
+    return quality_vote.train(table(spark, base, "documents"), labels, "quality")
 
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:

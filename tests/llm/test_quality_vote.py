@@ -10,9 +10,9 @@ from opsframe.llm.quality_vote import accepted_documents, fit_model, score_docum
 def test_held_out_documents_are_told_apart(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     labels = spark.read.parquet(f"{small}/labels.parquet")
-    both = docs.join(labels, "doc_id").withColumn("out", F.col("doc_id") % 3 == 1)
-    model = quality_vote.train(both.filter("not out"), "quality")
-    scores = score_documents(both.filter("out"), model).join(labels, F.col("id") == F.col("doc_id")).toPandas()
+    out = F.col("doc_id") % 3 == 1
+    model = quality_vote.train(docs, labels.filter(~out), "quality")
+    scores = score_documents(docs.filter(out), model).join(labels, F.col("id") == F.col("doc_id")).toPandas()
     good, bad = scores[scores.quality == 1].score.to_numpy(), scores[scores.quality == 0].score.to_numpy()
     assert len(bad) > 5
     assert (good[:, None] > bad).mean() + 0.5 * (good[:, None] == bad).mean() > 0.97
@@ -49,5 +49,5 @@ def test_odd_rows_have_scores(spark):
 
 def test_a_table_without_labels_gives_a_neutral_model(spark):
     none = spark.createDataFrame([], "doc_id long, text string, quality int")
-    model = quality_vote.train(none, "quality")
+    model = quality_vote.train(none, none, "quality")
     assert model.score(term_counts(["some text", ""])).tolist() == [0.5, 0.0]
