@@ -154,4 +154,6 @@ def judge_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: st
 def passing_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text") -> DataFrame:
     """Rows of ``docs`` that keep every rule, with their own columns only."""
     held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
-    return judge_documents(held, rules).filter("kept").select("row.*")
+    judged = judge_documents(held, rules)
+    # Spark would push a plain filter below the measures and compute them again in it.
+    return judged.select(F.explode(F.array(F.struct("row", "kept"))).alias("judged")).filter("judged.kept").select("judged.row.*")
