@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsframe.plans.common import join_small, materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 # No source is repeated more often than this.
 MAX_RATE = 3
@@ -78,8 +80,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, max_rate: int =
                         F.col(source_col).alias("source"), words_in(F.col(text_col)).alias("size"))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = cyclic_weights(docs, source_col) if weights is None else weights
-    targets = source_targets(sizes, weights, max_rate).withColumnRenamed("source", "of_source")
-    return sized.join(targets, F.col("source").eqNullSafe(F.col("of_source")), "left").select(
+    # One row per source, so the texts rarely need a shuffle to meet them.
+    targets = materialize(source_targets(sizes, weights, max_rate).withColumnRenamed("source", "of_source"), "targets")
+    return join_small(sized, targets, F.col("source").eqNullSafe(F.col("of_source")), "left").select(
         "row", "size", "source_size", "target",
         copies_taken(F.col("rate"), F.col("row")[id_col], seed=seed).alias("copies"))
 
