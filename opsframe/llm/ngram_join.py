@@ -5,88 +5,135 @@ of distinct word n-grams. The join finds every link without comparing all
 pairs:
 
 1. Documents with equal sets become one class, led by the smallest id.
-2. Each set is dealt by token hash into as many combinations as a linked pair
-   can differ in tokens, plus one. A difference spoils one combination at most,
-   so any linked pair has a whole combination in common. The combinations are
-   indexed; one has about ``(100 + percent) / (2 * (100 - percent))`` tokens,
-   so a passage that many documents quote does not bring them together.
-3. Documents that share combinations, directly or through others, form a
-   candidate group. Inside each group the full sets decide.
-
-Sizes come in bands, so that both members of a pair use the same number of
-combinations: a document is indexed for its own band and for the one below.
+2. Tokens are ordered by how many documents have them, counted in a table of
+   fixed size. A set is indexed by a prefix of its tokens in this order: rare
+   tokens one by one, all others in pairs of tokens of the same class. The
+   prefix is so long that linked sets must have an index key in common.
+   Passages that many documents quote come last in the order, so they do not
+   bring documents together.
+3. Documents that share keys, directly or through others, form a candidate
+   group. Inside each group the full sets decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsframe.llm.components import connected_components
 from opsframe.llm.words import batches_of, mix, shingle_sets
-from opsframe.plans.common import materialize
+from opsframe.plans.common import join_small, materialize
 
 # Shingles compared at once in one task; larger candidate groups are compared
 # block against block in several tasks.
 BLOCK_SHINGLES = 1 << 20
+# Cells of the table that counts tokens by hash, whatever the size of the corpus.
+CELLS = 1 << 22
+PAGE = 1 << 16
+# Documents that a token indexed alone can have, at most.
+RARE = 16
 
 
-@lru_cache(maxsize=None)
-def size_bands(percent: int, above: int) -> tuple[int, ...]:
-    """First set size of each band, up to the first over ``above``.
+def frequency_table(texts: DataFrame, width: int) -> np.ndarray:
+    """For each token hash cell, an upper bound of its documents on a scale of 0 to 255.
 
-    A linked partner of a set is in the same band or a neighbouring one.
+    The scale is exact up to ``RARE`` and logarithmic beyond. Tasks count up to 255
+    a cell and pass on pages of the table; the pages are added up by other tasks.
     """
-    firsts = [1, 2]
-    while firsts[-1] <= above:
-        firsts.append(max(firsts[-1] + 1, (firsts[-1] - 1) * 100 // percent + 1))
-    return tuple(firsts)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(CELLS, np.uint8)
+        for batch in batches:
+            values = batch.column(0).to_pylist()
+            for part in batches_of(values):
+                cells = np.concatenate([cell_of(s) for s in shingle_sets(values[part], width)])
+                found, times = np.unique(cells, return_counts=True)
+                table[found] = np.minimum(table[found] + times, 255)
+        pages = table.reshape(-1, PAGE)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(len(pages), dtype=np.int32)), pa.array([page.tobytes() for page in pages], pa.binary())],
+            ["page", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for page, counts in zip(*[c.to_pylist() for c in batch.columns]):
+                total = totals.setdefault(page, np.zeros(PAGE, np.int64))
+                total += np.frombuffer(counts, np.uint8)
+        coded = [np.minimum(np.where(t <= RARE, t, RARE + 8 * np.log2(np.maximum(t, 1) / RARE)), 255).astype(np.uint8).tobytes()
+                 for t in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(coded, pa.binary())], ["page", "counts"])
+
+    schema = "page int, counts binary"
+    pages = texts.mapInArrow(count, schema).repartition(CELLS // PAGE, "page").mapInArrow(add, schema).toPandas()
+    table = np.zeros((CELLS // PAGE, PAGE), np.uint8)
+    for page, counts in zip(pages["page"], pages["counts"]):
+        table[page] = np.frombuffer(counts, np.uint8)
+    return table.reshape(-1)
 
 
-def most_differences(percent: int, band_end: int) -> int:
-    """Tokens by which a linked pair can differ, if its smaller set has at most ``band_end``."""
-    total = band_end + band_end * 100 // percent
-    return total * (100 - percent) // (100 + percent)
+def cell_of(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(40)).astype(np.int64) % CELLS
 
 
-def combination_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of one set: a hash for each combination of its tokens.
+def class_counts(size: int, percent: int) -> set[int]:
+    """Numbers of token classes that a set of ``size`` is indexed with.
 
-    Two linked, unequal sets have a key in common. Sets too small to be linked
-    with an unequal one have no keys.
+    They are powers of two, so that a set and its smaller partner have one in common.
     """
-    firsts = size_bands(percent, 1 << max(6, len(tokens).bit_length()))
-    band = int(np.searchsorted(firsts, len(tokens), "right")) - 1
-    keys = []
-    for scheme in (band - 1, band):
-        if scheme < 0:
-            continue
-        spoiled = most_differences(percent, firsts[scheme + 1] - 1)
-        if not spoiled:
-            continue
-        count = spoiled + 1 + spoiled // 12
-        part = ((tokens >> np.uint64(32)) % np.uint64(count)).astype(np.int64)
-        sums = np.zeros(count, np.uint64)
-        np.add.at(sums, part, tokens)
-        filled = np.bincount(part, minlength=count) > 0
-        named = mix(sums + mix(np.arange(count, dtype=np.uint64) + np.uint64(scheme << 32)))
-        # Empty combinations are needed only where too few others are left.
-        keys.append(named[filled] if filled.sum() > spoiled else named)
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    smallest = -(-size * percent // 100)
+    first, last = [max(1, (n * (100 - percent) // 100).bit_length()) for n in (smallest, size)]
+    return {1 << power for power in range(first - 1, last)}
+
+
+def index_keys(tokens: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
+    """Index keys of one set: hashes of rare tokens and of pairs of other tokens.
+
+    Linked, unequal sets have a key in common. If no key were shared, the sets could
+    share no rare token of the prefix and one other token of each class at most;
+    the prefix has enough tokens besides these to rule out a link. Sets too small to
+    be linked with an unequal one have no keys.
+    """
+    size = len(tokens)
+    overlap = -(-size * percent // 100)          # tokens shared with any partner, at least
+    if 100 * size < percent * (size + 1):
+        return np.zeros(0, np.uint64)
+    weight = frequency[cell_of(tokens)]
+    order = np.lexsort((tokens, weight))
+    tokens, rare = tokens[order], weight[order] <= RARE
+    found = []
+    for classes in class_counts(size, percent):
+        place = (tokens & np.uint64(classes - 1)).astype(np.int64)
+        place[rare] = -1
+        counted = np.ones(size, bool)
+        counted[np.unique(place, return_index=True)[1]] = False
+        counted |= rare
+        length = int(np.searchsorted(np.cumsum(counted), size - overlap + 1)) + 1
+        alone = rare[:length]
+        found.append(mix(tokens[:length][alone]))
+        others, place = tokens[:length][~alone], place[:length][~alone]
+        by_class = np.argsort(place, kind="stable")
+        others, place = others[by_class], place[by_class]
+        for step in range(1, len(others)):
+            same = place[step:] == place[:-step]
+            if not same.any():
+                break
+            found.append(mix(others[step:][same] + others[:-step][same] + np.uint64(classes)))
+    return np.unique(np.concatenate(found))
 
 
 def _signed(x) -> np.ndarray:
     return np.asarray(x, np.uint64).view(np.int64)
 
 
-def set_table(docs: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Per document: set size, two sums that identify the set, and its index keys."""
+def set_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per document ``(id, text)``: set size, two sums that identify the set, and its index keys."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequency_table(docs.select("text"), width))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,11 +145,10 @@ def set_table(docs: DataFrame, width: int, percent: int, id_col: str, text_col:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(_signed([s.sum(dtype=np.uint64) for s in sets])),
                     pa.array(_signed([mix(s).sum(dtype=np.uint64) for s in sets])),
-                    pa.array([_signed(combination_keys(s, percent)) for s in sets], pa.list_(pa.int64())),
+                    pa.array([_signed(index_keys(s, shared.value, percent)) for s in sets], pa.list_(pa.int64())),
                 ], ["id", "n_shingles", "sum_a", "sum_b", "keys"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        rows, "id long, n_shingles long, sum_a long, sum_b long, keys array<long>")
+    return docs.select("id", "text").mapInArrow(rows, "id long, n_shingles long, sum_a long, sum_b long, keys array<long>")
 
 
 def linked_groups(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -142,8 +188,7 @@ def linked_groups(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.n
     return out
 
 
-def _verify(docs: DataFrame, members: DataFrame, width: int, percent: int,
-            id_col: str, text_col: str) -> DataFrame:
+def _verify(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Exact links inside each candidate group, as edges to its smallest linked member."""
     groups = members.groupBy("group").agg(
         F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"))
@@ -154,8 +199,7 @@ def _verify(docs: DataFrame, members: DataFrame, width: int, percent: int,
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("block")))
     placed = placed.withColumn("other", F.explode(others)).select(
         "id", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    texts = placed.join(texts, "id").dropDuplicates(["id", "group", "low", "high"])
+    texts = placed.join(docs, "id").dropDuplicates(["id", "group", "low", "high"])
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         ids, found = rows["id"].to_numpy(), []
@@ -174,12 +218,20 @@ def _through_least(edges: DataFrame) -> DataFrame:
     with its least leader, and its other leaders with that one, leaves about one
     edge a member.
     """
-    known = edges.select("a", "b", F.min("b").over(Window.partitionBy("a")).alias("least"))
-    pairs = known.select(F.explode(F.array(
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    pairs = edges.join(least, "a").select(F.explode(F.array(
         F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("edge"))
     return pairs.select("edge.*").filter("a <> b").distinct()
 
 
+def candidate_edges(leaders: DataFrame) -> DataFrame:
+    """``(a, b)``: each document of ``leaders(id, keys)`` with the least one that shares a key."""
+    keyed = leaders.select("id", F.explode("keys").alias("key"))
+    shared = materialize(keyed.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n"))
+                         .filter("n > 1").select("key", "b"), "shared-keys")
+    return join_small(keyed, shared, "key").select(F.col("id").alias("a"), "b").filter("a <> b").distinct()
+
+
 def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id)`` for every row of ``docs``.
@@ -187,22 +239,19 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80,
     ``component_id`` is the smallest id reachable through links, the row's own
     included. Texts with fewer than ``width`` words are one shingle of all
     their words. NULL, empty and blank texts have no shingles and link with
-    nothing. Rows that repeat an id are expected to repeat its text. Other
-    columns are ignored, and a table without rows gives none.
+    nothing. Rows that repeat an id are expected to repeat its text. Rows without
+    an id get the group of an equal text, if there is one. Other columns are
+    ignored, and a table without rows gives none.
     """
-    sets = materialize(set_table(docs, width, percent, id_col, text_col), "shingles")
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    sets = materialize(set_table(docs, width, percent), "shingles")
     same = ["n_shingles", "sum_a", "sum_b"]
-    full = sets.filter("n_shingles > 0")
-    leaders = materialize(
-        full.groupBy(*same).agg(F.min(F.struct("id", "keys")).alias("lead"))
-        .select(*same, "lead.id", "lead.keys"), "leaders")
-    by_key = Window.partitionBy("key")
-    shared = (leaders.select("id", F.explode("keys").alias("key"))
-              .select(F.col("id").alias("a"), F.min("id").over(by_key).alias("b"))
-              .filter("a <> b").distinct())
-    groups = connected_components(_through_least(shared)).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    leaders = materialize(sets.filter("n_shingles > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min("id").alias("id")), "leaders")
+    keys = sets.filter(F.size("keys") > 0).select("id", "keys").join(leaders.select("id"), "id")
+    groups = connected_components(_through_least(candidate_edges(keys))).select(
+        F.col("node").alias("id"), F.col("component").alias("group"))
     members = leaders.select("id", "n_shingles").join(groups, "id")
-    links = connected_components(_verify(docs, members, width, percent, id_col, text_col))
+    links = connected_components(_verify(docs, members, width, percent))
     classes = (leaders.select(*same, F.col("id").alias("lead"))
                .join(links.select(F.col("node").alias("lead"), "component"), "lead", "left")
                .select(*same, F.coalesce("component", "lead").alias("component")))
@@ -212,7 +261,10 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80,
 
 def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows of ``docs`` whose id is the smallest of its near-duplicate group."""
+    """Rows of ``docs`` whose id is the smallest of its near-duplicate group.
+
+    Rows without an id stay, and so do rows that repeat the id of a row that stays.
+    """
     found = ngram_components(docs, width, percent, id_col, text_col)
-    kept = found.filter("component_id = id").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    dropped = found.filter("component_id <> id").select(F.col("id").alias(id_col))
+    return docs.join(dropped, id_col, "left_anti")

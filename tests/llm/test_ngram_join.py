@@ -3,7 +3,10 @@
 import random
 import re
 
-from opsframe.llm.ngram_join import keep_one_per_group, ngram_components
+import numpy as np
+import pytest
+
+from opsframe.llm.ngram_join import CELLS, RARE, cell_of, index_keys, keep_one_per_group, ngram_components
 from opsframe.llm.words import word_hashes
 
 
@@ -59,6 +62,32 @@ def test_groups_equal_all_pairs(spark):
         assert got == brute_groups(rows, width, percent)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_linked_sets_share_an_index_key(percent):
+    rng = np.random.default_rng(percent)
+    for frequency in (np.zeros(CELLS, np.uint8), rng.integers(0, 3 * RARE, CELLS).astype(np.uint8), np.full(CELLS, 99, np.uint8)):
+        for size in [*range(1, 40), 100, 333, 2000]:
+            base = rng.integers(0, 1 << 63, 2 * size, np.uint64)
+            # The other set lacks some tokens and has as many or fewer of its own.
+            gone = rng.integers(0, size * (100 - percent) // 100 + 1)
+            own = rng.integers(0, gone + 1)
+            other = np.concatenate([base[gone:size], base[size:size + own]])
+            linked = 100 * (size - gone) >= percent * (size + own)
+            if linked and gone:
+                assert np.intersect1d(index_keys(base[:size], frequency, percent), index_keys(other, frequency, percent)).size
+
+
+def test_unrelated_sets_share_no_key_through_a_common_passage():
+    rng = np.random.default_rng(5)
+    frequency = rng.integers(0, 60, CELLS).astype(np.uint8)
+    passage = rng.integers(0, 1 << 63, 46, np.uint64)
+    frequency[cell_of(passage)] = 200
+    keys = [index_keys(np.concatenate([rng.integers(0, 1 << 63, size, np.uint64), passage]), frequency, 80)
+            for size in rng.integers(40, 400, 400)]
+    every = np.concatenate(keys)
+    assert len(np.unique(every)) == len(every)
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr("opsframe.llm.ngram_join.BLOCK_SHINGLES", 500)
     rows = made_up_corpus(4)
@@ -68,11 +97,11 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
 
 
 def test_keeps_one_of_each_group_and_all_columns(spark):
-    rows = [(1, "a b c d e f", "x"), (2, "a b c d e f", "y"), (3, "other words stand here now", "z"), (4, None, "n")]
+    rows = [(1, "a b c d e f", "x"), (2, "a b c d e f", "y"), (3, "other words stand here now", "z"), (4, None, "n"), (None, "a b c d e f", "m")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, id string")
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {1, 3, 4}
+    assert {r.doc_id for r in kept.collect()} == {1, 3, 4, None}
     assert ngram_components(docs.limit(0)).count() == 0
 
 
