@@ -22,12 +22,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsframe.llm.components import connected_components
 from opsframe.llm.words import batches_of, mix, shingle_sets
-from opsframe.plans.common import join_small, materialize
+from opsframe.plans.common import materialize
 
 # Shingles compared at once in one task; larger candidate groups are compared
 # block against block in several tasks.
@@ -85,9 +85,12 @@ def class_counts(size: int, percent: int) -> set[int]:
     """Numbers of token classes that a set of ``size`` is indexed with.
 
     They are powers of two, so that a set and its smaller partner have one in common.
+    More classes give fewer pairs but a longer prefix; there must be fewer of them
+    than tokens that a partner shares.
     """
     smallest = -(-size * percent // 100)
-    first, last = [max(1, (n * (100 - percent) // 100).bit_length()) for n in (smallest, size)]
+    share = min(2 * (100 - percent), percent // 2)
+    first, last = [max(1, (n * share // 100).bit_length()) for n in (smallest, size)]
     return {1 << power for power in range(first - 1, last)}
 
 
@@ -127,28 +130,56 @@ def index_keys(tokens: np.ndarray, frequency: np.ndarray, percent: int) -> np.nd
     return np.unique(np.concatenate(found))
 
 
-def _signed(x) -> np.ndarray:
-    return np.asarray(x, np.uint64).view(np.int64)
+def share_keys(ids: np.ndarray, keys: list[np.ndarray]) -> tuple[pa.ListArray, pa.ListArray]:
+    """Leave each key with the smallest id that has it, and link the others to that one.
+
+    Returns the keys left and the linked ids of each document, so a key that very
+    many documents have is passed on once a batch.
+    """
+    owner = np.repeat(np.arange(len(ids)), [len(k) for k in keys])
+    flat = np.concatenate(keys)
+    order = np.lexsort((ids[owner], flat))
+    flat, owner = flat[order], owner[order]
+    first = np.ones(len(flat), bool)
+    first[1:] = flat[1:] != flat[:-1]
+    least = owner[np.flatnonzero(first)[np.cumsum(first) - 1]]
+    links = np.unique(np.stack([owner[~first], least[~first]], axis=1), axis=0)
+
+    def lists(places: np.ndarray, values: np.ndarray) -> pa.ListArray:
+        by_place = np.argsort(places, kind="stable")
+        ends = np.cumsum(np.bincount(places, minlength=len(ids)))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(values[by_place]))
+
+    return lists(owner[first], flat[first].view(np.int64)), lists(links[:, 0], ids[links[:, 1]])
 
 
 def set_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document ``(id, text)``: set size, two sums that identify the set, and its index keys."""
+    """Per document ``(id, text)``: set size, two sums that identify the set, and its index keys.
+
+    Documents of one batch that share a key are linked in ``near`` already.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequency_table(docs.select("text"), width))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1).to_pylist()
+            if not texts:
+                continue
+            named = ids.is_valid().to_numpy(zero_copy_only=False)
+            sizes, sums, keys = [], [], []
             for part in batches_of(texts):
-                sets = shingle_sets(texts[part], width)
-                yield pa.RecordBatch.from_arrays([
-                    ids[part.start:part.stop],
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(_signed([s.sum(dtype=np.uint64) for s in sets])),
-                    pa.array(_signed([mix(s).sum(dtype=np.uint64) for s in sets])),
-                    pa.array([_signed(index_keys(s, shared.value, percent)) for s in sets], pa.list_(pa.int64())),
-                ], ["id", "n_shingles", "sum_a", "sum_b", "keys"])
+                for tokens in shingle_sets(texts[part], width):
+                    keys.append(index_keys(tokens if named[len(sizes)] else tokens[:0], shared.value, percent))
+                    sizes.append(len(tokens))
+                    sums.append((tokens.sum(dtype=np.uint64), mix(tokens).sum(dtype=np.uint64)))
+            sums = np.array(sums, np.uint64).view(np.int64)
+            left, near = share_keys(ids.fill_null(0).to_numpy(), keys)
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(sizes, pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), left, near],
+                ["id", "n_shingles", "sum_a", "sum_b", "keys", "near"])
 
-    return docs.select("id", "text").mapInArrow(rows, "id long, n_shingles long, sum_a long, sum_b long, keys array<long>")
+    return docs.select("id", "text").mapInArrow(
+        rows, "id long, n_shingles long, sum_a long, sum_b long, keys array<long>, near array<long>")
 
 
 def linked_groups(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -224,12 +255,11 @@ def _through_least(edges: DataFrame) -> DataFrame:
     return pairs.select("edge.*").filter("a <> b").distinct()
 
 
-def candidate_edges(leaders: DataFrame) -> DataFrame:
-    """``(a, b)``: each document of ``leaders(id, keys)`` with the least one that shares a key."""
-    keyed = leaders.select("id", F.explode("keys").alias("key"))
-    shared = materialize(keyed.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n"))
-                         .filter("n > 1").select("key", "b"), "shared-keys")
-    return join_small(keyed, shared, "key").select(F.col("id").alias("a"), "b").filter("a <> b").distinct()
+def candidate_edges(sets: DataFrame) -> DataFrame:
+    """``(a, b)``: documents of ``set_table`` that share a key, each with the least one."""
+    keyed = sets.select("id", F.explode("keys").alias("key"))
+    shared = keyed.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("key")).alias("b")).filter("a <> b")
+    return shared.union(sets.select(F.col("id").alias("a"), F.explode("near").alias("b"))).distinct()
 
 
 def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80,
@@ -246,17 +276,19 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80,
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = materialize(set_table(docs, width, percent), "shingles")
     same = ["n_shingles", "sum_a", "sum_b"]
-    leaders = materialize(sets.filter("n_shingles > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min("id").alias("id")), "leaders")
-    keys = sets.filter(F.size("keys") > 0).select("id", "keys").join(leaders.select("id"), "id")
-    groups = connected_components(_through_least(candidate_edges(keys))).select(
-        F.col("node").alias("id"), F.col("component").alias("group"))
-    members = leaders.select("id", "n_shingles").join(groups, "id")
-    links = connected_components(_verify(docs, members, width, percent))
-    classes = (leaders.select(*same, F.col("id").alias("lead"))
-               .join(links.select(F.col("node").alias("lead"), "component"), "lead", "left")
-               .select(*same, F.coalesce("component", "lead").alias("component")))
-    return (sets.select("id", *same).join(classes, same, "left")
-            .select("id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
+    full = sets.filter("n_shingles > 0").select("id", *same)
+    named = materialize(full.join(full.groupBy(*same).agg(F.min("id").alias("lead")), same)
+                        .select("id", "n_shingles", "lead"), "leaders")
+    leads = named.select("id", "lead").distinct()
+    edges = (candidate_edges(sets).join(leads.withColumnsRenamed({"id": "a", "lead": "of_a"}), "a")
+             .join(leads.withColumnsRenamed({"id": "b", "lead": "of_b"}), "b"))
+    edges = materialize(edges.filter("of_a <> of_b").select(
+        F.greatest("of_a", "of_b").alias("a"), F.least("of_a", "of_b").alias("b")).distinct(), "candidates")
+    groups = connected_components(_through_least(edges)).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    members = named.filter("id = lead").select("id", "n_shingles").distinct().join(groups, "id")
+    links = connected_components(_verify(docs, members, width, percent)).select(F.col("node").alias("lead"), "component")
+    found = named.join(links, "lead", "left").select("id", "n_shingles", F.coalesce("component", "lead").alias("component_id"))
+    return found.union(sets.filter("n_shingles = 0").select("id", "n_shingles", "id"))
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80,
