@@ -368,3 +368,20 @@ UNION ALL SELECT 'account_changes', 'orphan_change',
        (SELECT count(*) FROM account_changes c WHERE op IN ('update', 'delete')
           AND NOT EXISTS (SELECT 1 FROM accounts_primary p WHERE p.account_id = c.account_id))
 """
+
+
+def restored_accounts(spark: SparkSession, base: str, start: datetime = datetime(2024, 3, 8, tzinfo=timezone.utc),
+                      end: datetime = datetime(2024, 3, 9, tzinfo=timezone.utc)) -> DataFrame:
+    """Accounts lost to the deletes of an accident, as they stood just before.
+
+    The restored rows are written to a table of their own, and the accounts table,
+    with all later changes and these rows, to another one beside it.
+    """
+    root = run_dir(spark, "restored-accounts")
+    accounts, changes = read_table(spark, base, "accounts_primary"), read_table(spark, base, "account_changes")
+    lost = ch.removed_rows(accounts, changes).where((F.col("deleted_at") >= F.lit(start)) & (F.col("deleted_at") < F.lit(end)))
+    lost.write.parquet(f"{root}/restored")
+    restored = spark.read.parquet(f"{root}/restored")
+    current = ch.apply_states(accounts, ch.key_states(ch.valid_changes(changes)))
+    current.unionByName(restored.drop("deleted_at")).write.parquet(f"{root}/accounts")
+    return restored

@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from opsframe.operators import clusterlog as cl
 from opsframe.operators import incidents as inc
 from opsframe.operators import profiler as pr
+from opsframe.operators import traces as tr
+from opsframe.operators.waits import deadlock_cycles
 from opsframe.sources.tables import read_table
 
 
+def _all_polls(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "session_polls").unionByName(read_table(spark, base, "lock_polls"))
+
+
 def deadlock_report(spark: SparkSession, base: str) -> DataFrame:
-    """Transactions in two-way lock-wait cycles seen in process-list polls."""
-    return inc.deadlocks(read_table(spark, base, "session_polls"))
+    """Deadlocked transactions with their statement and table, once per deadlock."""
+    return inc.deadlocks(_all_polls(spark, base))
 
 
 def foreign_key_error_report(spark: SparkSession, base: str) -> DataFrame:
@@ -46,4 +52,14 @@ def plan_report(spark: SparkSession, base: str) -> DataFrame:
 def incident_report(spark: SparkSession, base: str) -> DataFrame:
     """Mean times to detect, mitigate and resolve service incidents, time
     between incidents and their frequency."""
-    return inc.incident_metrics(inc.incidents(read_table(spark, base, "spans")))
+    return inc.incident_metrics(tr.incident_timeline(read_table(spark, base, "spans")))
+
+
+def deadlock_cycle_report(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions that wait for each other in a cycle, per poll, with one victim a cycle."""
+    return deadlock_cycles(_all_polls(spark, base))
+
+
+def incident_timeline_report(spark: SparkSession, base: str) -> DataFrame:
+    """When incidents of each service began, were detected, mitigated and resolved."""
+    return tr.incident_timeline(read_table(spark, base, "spans"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from opsframe.operators import audit as au
 from opsframe.operators import clickstream as cs
+from opsframe.operators import indexuse as iu
 from opsframe.operators import profiler as pr
 from opsframe.operators import sessions as se
 from opsframe.session import run_dir
@@ -244,3 +245,13 @@ def busy_session_report(spark: SparkSession, base: str) -> DataFrame:
     return se.match_sessions(read_table(spark, base, "session_polls"), busy_s=30,
                              match={"info": r"(?i)^\s*(select|update|delete|insert)"},
                              ignore={"user_name": "^monitor$", "info": "(?i)information_schema"})
+
+
+def index_usage_report(spark: SparkSession, base: str) -> DataFrame:
+    """How often captured plans use, or pass over, each index of the tables they access."""
+    return iu.index_usage(read_table(spark, base, "index_catalog"), read_table(spark, base, "plan_rows"))
+
+
+def missing_index_report(spark: SparkSession, base: str) -> DataFrame:
+    """Indexes that document-store queries lack, with the cost of the scans they cause."""
+    return iu.missing_indexes(read_table(spark, base, "profiler_docs"), read_table(spark, base, "index_catalog"))

@@ -127,3 +127,13 @@ WITH s AS (SELECT DISTINCT ON (trace_id, span_id) * FROM spans)
 SELECT trace_id, span_id, service, name FROM s
 WHERE trace_id IN (SELECT trace_id FROM s WHERE parent_span_id IS NULL AND client_id = 'tenant-0003')
 """
+
+
+def self_time_report(spark: SparkSession, base: str) -> DataFrame:
+    """Time that the spans of each operation work themselves."""
+    return tr.self_time_profile(_spans(spark, base))
+
+
+def stack_path_report(spark: SparkSession, base: str) -> DataFrame:
+    """Call paths of all traces from root to leaf, with how often each occurs."""
+    return tr.stack_paths(_spans(spark, base))

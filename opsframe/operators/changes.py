@@ -137,6 +137,33 @@ def apply_states(base: DataFrame, states: DataFrame, key: str = "account_id") ->
              .select(*out))
 
 
+def removed_rows(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rows of ``base`` that are gone after all ``changes``, as they stood just before
+    the delete that last removed them, with its time as ``deleted_at``.
+
+    A key's last write gives the payload fields; without one the base row does.
+    Other columns are the base row's, unless a delete came before that write.
+    """
+    valid = valid_changes(changes)
+    write = F.when(F.col("op") != "delete", F.struct("pos", *PAYLOAD_FIELDS))
+    delete = F.when(F.col("op") == "delete", F.col("pos"))
+    keys = valid.groupBy("account_id").agg(
+        F.max(write).alias("write"), F.min(delete).alias("first_delete"), F.max(delete).alias("last_delete"))
+    gone = keys.where(F.col("write").isNull() | (F.col("last_delete") > F.col("write.pos"))).drop("last_delete")
+    # Later deletes find no row any more.
+    removal = (valid.where("op = 'delete'").select("account_id", "pos", "ts").join(gone, "account_id")
+               .where(F.col("write").isNull() | (F.col("pos") > F.col("write.pos")))
+               .groupBy("account_id").agg(F.min(F.struct("pos", "ts")).alias("removal")))
+    found = gone.join(removal, "account_id").join(base.withColumn("_known", F.lit(True)), "account_id", "left").where(
+        F.col("write").isNotNull() | F.col("_known"))
+    written = F.col("write").isNotNull()
+    recreated = written & F.coalesce(F.col("first_delete") < F.col("write.pos"), F.lit(False))
+    return found.select(*[
+        F.col(c) if c == "account_id" else
+        F.when(written, F.col(f"write.{c}")).otherwise(F.col(c)).alias(c) if c in PAYLOAD_FIELDS else
+        F.when(~recreated, F.col(c)).alias(c) for c in base.columns], F.col("removal.ts").alias("deleted_at"))
+
+
 # Bindings of a topic exchange: routing-key pattern and queue, where '*' is
 # exactly one dot-separated word and '#' zero or more words.
 DEFAULT_BINDINGS = (("account.delete.#", "erasure"),

@@ -7,32 +7,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsframe.operators import traces as tr
-from opsframe.plans.common import materialize
 from opsframe.operators.sessions import distinct_polls
+from opsframe.operators.waits import deadlock_cycles
+
+
+QUERY_TABLE = r"(?i)\b(?:from|update|into|join)\s+`?([\w$.`]+)"
 
 
 def deadlocks(polls: DataFrame) -> DataFrame:
-    """Transactions waiting for each other in the same poll (two-way wait
-    cycles), one row per transaction of a deadlock, counted once across the
-    polls that show it. The victim is the younger transaction (fewer seconds
-    in its statement), ties to the greater transaction id."""
-    p = distinct_polls(polls)
-    waits = (p.where(F.size("blocked_by") > 0)
-              .select("host", "poll_ts", "conn_id", "trx_id", "user_name", "db", "info", "time_s",
-                      F.explode(F.array_distinct("blocked_by")).alias("waits_for")))
-    other = waits.select("host", "poll_ts", F.col("trx_id").alias("waits_for"),
-                         F.col("waits_for").alias("trx_id"),
-                         F.col("time_s").alias("_other_t"))
-    cyc = waits.join(other, ["host", "poll_ts", "trx_id", "waits_for"])
-    pair = F.array_sort(F.array("trx_id", "waits_for"))
-    first = Window.partitionBy("host", pair).orderBy("poll_ts")
-    cyc = cyc.withColumn("_first", F.min("poll_ts").over(first.rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)))
-    cyc = cyc.where(F.col("poll_ts") == F.col("_first"))
-    victim = (F.col("time_s") < F.col("_other_t")) | (
-        (F.col("time_s") == F.col("_other_t")) & (F.col("trx_id") > F.col("waits_for")))
-    return cyc.select("host", "poll_ts", "trx_id", "conn_id", "user_name", "db",
-                      F.col("info").alias("query"), "waits_for", "time_s", victim.alias("victim"))
+    """One row per transaction of each deadlock, with its session, the table its
+    statement works on, and whom it waits for; a deadlock that several polls show
+    is reported at the first of them."""
+    cycles = deadlock_cycles(polls)
+    first = cycles.groupBy("host", "trx_id", "waits_for").agg(F.min("poll_ts").alias("poll_ts"))
+    sessions = distinct_polls(polls).where(F.col("trx_id").isNotNull()).groupBy("host", "poll_ts", "trx_id").agg(
+        F.max(F.struct("time_s", "conn_id", "user_name", "db", F.col("info").alias("query"))).alias("s"))
+    table = F.nullif(F.replace(F.regexp_extract("s.query", QUERY_TABLE, 1), F.lit("`"), F.lit("")), F.lit(""))
+    return (cycles.join(first, ["host", "poll_ts", "trx_id", "waits_for"]).join(sessions, ["host", "poll_ts", "trx_id"])
+            .select("host", "poll_ts", "cycle_id", "trx_id", "s.conn_id", "s.user_name", "s.db", "s.query",
+                    table.alias("table_name"), "waits_for", "wait_s", "victim"))
 
 
 FK_ERROR = r"(?i)(foreign key constraint fails|cannot add or update a child row|" \
@@ -89,41 +82,14 @@ def saga_status(spans: DataFrame, timeout_s: int = 1800) -> DataFrame:
                       status.alias("status"))
 
 
-def call_paths(spans: DataFrame) -> DataFrame:
-    """Root-to-span call paths ('service:name' frames joined by ';'),
-    built level by level from the roots."""
-    s = tr.distinct_spans(spans).select("trace_id", "span_id", "parent_span_id",
-                                        F.concat_ws(":", "service", "name").alias("frame"))
-    links = materialize(s.where(F.col("parent_span_id").isNotNull()))
-    frontier = materialize(s.where(F.col("parent_span_id").isNull())
-                            .select("trace_id", "span_id", F.col("frame").alias("path")))
-    levels = [frontier]
-    while True:
-        nxt = (links.join(frontier.select("trace_id", F.col("span_id").alias("parent_span_id"),
-                                          F.col("path").alias("_pp")), ["trace_id", "parent_span_id"])
-                    .select("trace_id", "span_id", F.concat_ws(";", "_pp", "frame").alias("path")))
-        frontier = materialize(nxt)
-        if frontier.limit(1).count() == 0:
-            break
-        levels.append(frontier)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
-
-
 def stack_profile(spans: DataFrame, depth: int | None = None) -> DataFrame:
     """Collapsed call paths of leaf spans (optionally cut to ``depth``
     frames) with how often each occurs."""
-    paths = call_paths(spans)
-    parents = tr.distinct_spans(spans).where(F.col("parent_span_id").isNotNull()).select(
-        "trace_id", F.col("parent_span_id").alias("span_id")).distinct()
-    leaves = paths.join(parents, ["trace_id", "span_id"], "left_anti")
     p = F.col("path")
     if depth:
         p = F.array_join(F.slice(F.split("path", ";"), 1, depth), ";")
-    return (leaves.groupBy(p.alias("path")).agg(F.count(F.lit(1)).alias("count"))
-                  .withColumn("frames", F.size(F.split("path", ";"))))
+    return (tr.stack_paths(spans, ";").groupBy(p.alias("path")).agg(F.sum("n").alias("count"))
+              .withColumn("frames", F.size(F.split("path", ";"))))
 
 
 IXSCAN = r"^IXSCAN \{ (.*) \}$"
@@ -161,49 +127,16 @@ def normalize_plans(catalog: DataFrame, shapes: DataFrame) -> DataFrame:
         (F.col("plan_summary") == "IDHACK").alias("id_lookup"))
 
 
-def incidents(spans: DataFrame, step_min: int = 5, slo: float = 0.99,
-              burn: float = 14.4) -> DataFrame:
-    """Incidents per service: runs of consecutive evaluation steps whose
-    one-hour burn rate exceeds ``burn``. Start is the first failing request
-    of the run, detection the first step that fired, mitigation the last
-    firing step, resolution the first step after it without fire."""
-    alerts = tr.burn_rate_alerts(spans, slo=slo, step_min=step_min).where(F.col("rule") == "page_fast")
-    step_us = step_min * 60 * 1_000_000
-    a = alerts.select("service", (F.unix_micros("eval_ts") / step_us).cast("long").alias("_s"))
-    w = Window.partitionBy("service").orderBy("_s")
-    a = a.withColumn("_new", F.coalesce(F.col("_s") - F.lag("_s").over(w) > 1, F.lit(True)).cast("int"))
-    a = a.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = a.groupBy("service", "_run").agg(F.min("_s").alias("_first"), F.max("_s").alias("_last"))
-    req = tr.requests(tr.distinct_spans(spans)).where("failed").select(
-        "service", F.unix_micros("start_ts").alias("_us"))
-    window_us = 3600 * 1_000_000
-    starts = (runs.join(req, "service")
-                  .where((F.col("_us") > F.col("_first") * step_us - window_us)
-                         & (F.col("_us") <= F.col("_first") * step_us))
-                  .groupBy("service", "_run").agg(F.min("_us").alias("_start")))
-    inc = runs.join(starts, ["service", "_run"], "left")
-    ts = lambda c: F.timestamp_micros(c)
-    return inc.select(
-        "service", ts(F.col("_start")).alias("started"),
-        ts(F.col("_first") * step_us).alias("detected"),
-        F.lit(None).cast("timestamp").alias("acknowledged"),
-        ts(F.col("_last") * step_us).alias("mitigated"),
-        ts((F.col("_last") + 1) * step_us).alias("resolved"))
-
-
-def incident_metrics(inc: DataFrame) -> DataFrame:
-    """Per service: incident count, mean times to detect, mitigate and
-    resolve (seconds from start), mean time between incident starts and
-    incidents per day of the observed span."""
+def incident_metrics(timeline: DataFrame) -> DataFrame:
+    """Per service of ``incident_timeline``: incidents, mean seconds from their
+    start to detection, mitigation and resolution, mean time between starts, and
+    incidents per day of the time they span."""
     secs = lambda a, b: (F.unix_micros(a) - F.unix_micros(b)) / 1e6
-    w = Window.partitionBy("service").orderBy("started")
-    i = inc.withColumn("_gap", secs(F.col("started"), F.lag("started").over(w)))
+    w = Window.partitionBy("service").orderBy("started_at")
+    i = timeline.withColumn("_gap", secs(F.col("started_at"), F.lag("started_at").over(w)))
+    since_start = [F.avg(secs(F.col(f"{step}_at"), F.col("started_at"))).alias(name) for step, name in (
+        ("detected", "mttd_s"), ("mitigated", "mttm_s"), ("resolved", "mttr_s"))]
     return i.groupBy("service").agg(
-        F.count(F.lit(1)).alias("incidents"),
-        F.avg(secs(F.col("detected"), F.col("started"))).alias("mttd_s"),
-        F.avg(secs(F.col("acknowledged"), F.col("started"))).alias("mtta_s"),
-        F.avg(secs(F.col("mitigated"), F.col("started"))).alias("mttm_s"),
-        F.avg(secs(F.col("resolved"), F.col("started"))).alias("mttr_s"),
-        F.avg("_gap").alias("mtbf_s"),
-        (F.count(F.lit(1)) / F.greatest(F.lit(1.0), secs(F.max("resolved"), F.min("started")) / 86400))
+        F.count(F.lit(1)).alias("incidents"), F.count("detected_at").alias("detected"), *since_start, F.avg("_gap").alias("mtbf_s"),
+        (F.count(F.lit(1)) / F.greatest(F.lit(1.0), secs(F.max("last_failure_at"), F.min("started_at")) / 86400))
          .alias("per_day"))

@@ -1,20 +1,22 @@
 """Trace spans: request signals, SLOs, burn rates, concurrency and trees.
 
-A request is a server span that finished. Trees are walked by joining a
-frontier of spans to their children, level by level, until no span is added:
-each step is a distributed join, so a trace of any size or depth is handled
-without gathering it in one task.
+A request is a server span that finished. Trees are walked by pointer doubling:
+each pass joins spans to their ancestors and takes over the ancestors' own, so a
+trace of any size or depth is handled in few joins, without gathering it in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsframe.plans.common import distinct_by, hour_start, materialize, utc_day
 from opsframe.plans.quantiles import interpolated_quantiles
+from opsframe.plans.sequences import gap_sessions_blocked
 
 SPAN_KEY = ["trace_id", "span_id"]
 
@@ -70,48 +72,101 @@ BURN_RULES = (("page_fast", 60, 5, 14.4),
               ("ticket", 4320, 360, 1.0))
 
 
-def burn_rate_alerts(spans: DataFrame, slo: float = 0.99, step_min: int = 5,
-                     rules: Sequence[tuple] = BURN_RULES) -> DataFrame:
-    """Fired burn-rate alerts per service and evaluation time.
+def burn_grid(spans: DataFrame, step_min: int = 5, minutes: Sequence[int] = (5, 30, 60, 360, 4320)) -> DataFrame:
+    """Requests ``n_<m>`` and failures ``bad_<m>`` of the last ``m`` minutes, per
+    service and evaluation step ``_step``.
 
-    Evaluation times are every ``step_min`` minutes on the clock from the
-    first to the last request start. A request starting in ``(t - step, t]``
-    lands in the step ending at ``t``, so burn over a window of ``k`` steps is
-    a range frame of ``k`` step rows, one row per service and step.
+    Steps are every ``step_min`` minutes on the clock from the first to the last
+    request start of all services. A request starting in ``(t - step, t]`` lands
+    in the step ending at ``t``, so a window of ``k`` steps is a range frame over
+    one row per service and step.
     """
     step_us = step_min * 60 * 1_000_000
-    req = requests(spans)
     us = F.unix_micros("start_ts")
-    req = req.withColumn("_step", F.ceil(us / F.lit(step_us)).cast("long"))
-    per_step = req.groupBy("service", "_step").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("bad"))
-    lo, hi = req.agg(F.ceil(F.min(us) / F.lit(step_us)).cast("long"),
-                     F.floor(F.max(us) / F.lit(step_us)).cast("long")).first()
-    if lo is None or hi < lo:
-        return spans.sparkSession.createDataFrame(
-            [], "service string, eval_ts timestamp, rule string, long_burn double, short_burn double")
+    req = requests(spans).withColumn("_step", F.ceil(us / F.lit(step_us)).cast("long"))
+    per_step = materialize(req.groupBy("service", "_step").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("bad"), F.max(us).alias("_last_us")), "burn-steps")
+    bounds = per_step.agg(F.min("_step").alias("_lo"), F.floor(F.max("_last_us") / F.lit(step_us)).cast("long").alias("_hi"))
     services = per_step.select("service").distinct()
-    grid = services.select("service", F.explode(F.sequence(
-        F.lit(lo).cast("long"), F.lit(hi).cast("long"))).alias("_step"))
+    # The bounds are one row.
+    grid = services.join(F.broadcast(bounds)).where("_hi >= _lo").select("service", F.explode(F.sequence("_lo", "_hi")).alias("_step"))
     filled = grid.join(per_step, ["service", "_step"], "left").fillna(0, ["n", "bad"])
-    budget = 1 - slo
-    out = []
-    for name, long_m, short_m, thr in rules:
-        def burn(minutes):
-            k = minutes // step_min
-            w = Window.partitionBy("service").orderBy("_step").rangeBetween(-(k - 1), 0)
-            n, bad = F.sum("n").over(w), F.sum("bad").over(w)
-            return F.when(n > 0, bad / n / F.lit(budget)).otherwise(F.lit(0.0))
-        out.append(filled.select(
-            "service", "_step", F.lit(name).alias("rule"),
-            burn(long_m).alias("long_burn"), burn(short_m).alias("short_burn"),
-            F.lit(thr).alias("_thr")))
-    fired = out[0]
-    for o in out[1:]:
-        fired = fired.unionByName(o)
-    return (fired.where((F.col("long_burn") > F.col("_thr")) & (F.col("short_burn") > F.col("_thr")))
-                 .select("service", F.timestamp_micros(F.col("_step") * F.lit(step_us).cast("long")).alias("eval_ts"),
-                         "rule", "long_burn", "short_burn"))
+
+    def recent(column: str, m: int) -> Column:
+        w = Window.partitionBy("service").orderBy("_step").rangeBetween(-(m // step_min - 1), 0)
+        return F.sum(column).over(w).alias(f"{column}_{m}")
+
+    return filled.select("service", "_step", *[recent(c, m) for m in minutes for c in ("n", "bad")])
+
+
+def step_time(step: Column, step_min: int) -> Column:
+    return F.timestamp_micros(step * F.lit(step_min * 60 * 1_000_000).cast("long"))
+
+
+def burn_rate_alerts(spans: DataFrame, slo: float = 0.99, step_min: int = 5,
+                     rules: Sequence[tuple] = BURN_RULES) -> DataFrame:
+    """Fired burn-rate alerts per service and evaluation time of ``burn_grid``."""
+    grid = burn_grid(spans, step_min, sorted({m for _, *windows, _ in rules for m in windows}))
+
+    def burn(m: int) -> Column:
+        n, bad = F.col(f"n_{m}"), F.col(f"bad_{m}")
+        return F.when(n > 0, bad / n / F.lit(1 - slo)).otherwise(F.lit(0.0))
+
+    checks = F.array(*[F.struct(F.lit(name).alias("rule"), burn(long_m).alias("long_burn"), burn(short_m).alias("short_burn"),
+                                F.lit(float(limit)).alias("limit")) for name, long_m, short_m, limit in rules])
+    fired = grid.select("service", step_time(F.col("_step"), step_min).alias("eval_ts"), F.explode(checks).alias("c"))
+    return fired.where("c.long_burn > c.limit AND c.short_burn > c.limit").select(
+        "service", "eval_ts", "c.rule", "c.long_burn", "c.short_burn")
+
+
+def incident_timeline(spans: DataFrame, slo: str = "0.99", step_min: int = 5, quiet_min: int = 5,
+                      rules: Sequence[tuple] = BURN_RULES) -> DataFrame:
+    """Incidents per service with the times that burn-rate alerts give them.
+
+    Failed requests are one incident while each starts at most ``quiet_min``
+    minutes after the one before. It is detected at the first evaluation from its
+    start on, and before the next incident, at which a rule fires; mitigated at
+    the first one after that and after its last failure at which no page rule
+    fires; resolved at the first one from then on without any alert. Burn rates
+    are compared as whole numbers, so a rate equal to its limit never fires.
+    """
+    def fires(long_m: int, short_m: int, limit: float) -> Column:
+        share = Fraction(str(limit)) * (1 - Fraction(slo))
+        over = [F.col(f"bad_{m}") * share.denominator > F.col(f"n_{m}") * share.numerator for m in (long_m, short_m)]
+        return over[0] & over[1]
+
+    grid = burn_grid(spans, step_min, sorted({m for _, *windows, _ in rules for m in windows}))
+    any_rule = reduce(Column.__or__, [fires(*rule[1:]) for rule in rules])
+    page = reduce(Column.__or__, [fires(*rule[1:]) for rule in rules if rule[0].startswith("page")])
+    onward = Window.partitionBy("service").orderBy("_step").rowsBetween(0, Window.unboundedFollowing)
+
+    def first_step(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("_step"))).over(onward)
+
+    ahead = materialize(grid.select("service", "_step", first_step(any_rule).alias("alert"),
+                                    first_step(~page).alias("calm"), first_step(~any_rule).alias("quiet")), "alerts-ahead")
+    step_us = step_min * 60 * 1_000_000
+    failed = requests(spans).where("failed").select("service", F.unix_micros("start_ts").alias("us"))
+    # Equal starts are counted first, so that each has one row to find its incident by.
+    times = failed.groupBy("service", "us").agg(F.count(F.lit(1)).alias("n"))
+    runs = gap_sessions_blocked(times, ["service"], "us", "n", quiet_min * 60 * 1_000_000 + 1, 86_400_000_000, "started")
+    found = runs.groupBy("service", "started").agg(F.max("us").alias("last"), F.sum("n").alias("failures"))
+    found = found.withColumn("next", F.lead("started").over(Window.partitionBy("service").orderBy("started")))
+
+    def look_ahead(df: DataFrame, step: Column, column: str, name: str) -> DataFrame:
+        found_at = ahead.select("service", F.col("_step").alias("_at"), F.col(column).alias(name))
+        return df.withColumn("_at", step).join(found_at, ["service", "_at"], "left").drop("_at")
+
+    # Evaluations begin at the step of the first request, so each start has a step at or after it.
+    found = look_ahead(found, F.ceil(F.col("started") / step_us).cast("long"), "alert", "detected")
+    found = found.withColumn("detected", F.when(
+        F.col("next").isNull() | (F.col("detected") * step_us < F.col("next")), F.col("detected")))
+    after_last = F.floor(F.col("last") / step_us).cast("long") + 1
+    found = look_ahead(found, F.when(F.col("detected").isNotNull(), F.greatest("detected", after_last)), "calm", "mitigated")
+    found = look_ahead(found, F.col("mitigated"), "quiet", "resolved")
+    return found.select(
+        "service", F.timestamp_micros("started").alias("started_at"), F.timestamp_micros("last").alias("last_failure_at"),
+        "failures", *[step_time(F.col(c), step_min).alias(f"{c}_at") for c in ("detected", "mitigated", "resolved")])
 
 
 def concurrency_profile(spans: DataFrame, bucket_s: int = 60) -> DataFrame:
@@ -155,26 +210,91 @@ def concurrency_profile(spans: DataFrame, bucket_s: int = 60) -> DataFrame:
 def span_depths(spans: DataFrame) -> DataFrame:
     """Every span reachable from a root: ``trace_id, span_id, root_span_id,
     depth`` (roots have depth 0). Spans whose parent chain never reaches a
-    root are left out."""
-    s = distinct_spans(spans).select("trace_id", "span_id", "parent_span_id")
-    links = materialize(s.where(F.col("parent_span_id").isNotNull()))
-    frontier = materialize(s.where(F.col("parent_span_id").isNull()).select(
-        "trace_id", "span_id", F.col("span_id").alias("root_span_id"), F.lit(0).alias("depth")))
-    levels = [frontier]
-    while True:
-        nxt = (links.join(frontier.select("trace_id", F.col("span_id").alias("parent_span_id"),
-                                          "root_span_id", "depth"),
-                          ["trace_id", "parent_span_id"])
-                    .select("trace_id", "span_id", "root_span_id",
-                            (F.col("depth") + 1).alias("depth")))
-        frontier = materialize(nxt)
-        if frontier.limit(1).count() == 0:
+    root are left out.
+
+    Each pass takes over the ancestor's own ancestor, so a chain of ``d`` spans
+    needs about ``log2(d)`` passes. Spans that still climb after more steps than
+    there are spans are on a loop.
+    """
+    tree = materialize(distinct_spans(spans).select(
+        "trace_id", "span_id", F.col("parent_span_id").alias("up"),
+        F.when(F.col("parent_span_id").isNull(), F.col("span_id")).alias("root_span_id"),
+        F.when(F.col("parent_span_id").isNull(), 0).otherwise(1).alias("depth")), "span-tree")
+    for _ in range(tree.count().bit_length() + 1):
+        climbing = tree.where(F.col("up").isNotNull())
+        if climbing.isEmpty():
             break
-        levels.append(frontier)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+        above = tree.select("trace_id", F.col("span_id").alias("up"), F.col("up").alias("_up"),
+                            F.col("root_span_id").alias("_root"), F.col("depth").alias("_depth"))
+        moved = climbing.join(above, ["trace_id", "up"]).select(
+            "trace_id", "span_id", F.col("_up").alias("up"), F.col("_root").alias("root_span_id"),
+            (F.col("depth") + F.col("_depth")).alias("depth"))
+        tree = materialize(tree.where(F.col("up").isNull()).union(moved), "span-tree")
+    return tree.where(F.col("up").isNull()).drop("up")
+
+
+def stack_paths(spans: DataFrame, separator: str = ",") -> DataFrame:
+    """Call paths from root to leaf, ``service:name`` frames joined by ``separator``,
+    with their leaves ``n`` and their ``traces``.
+
+    Paths are put together from halves: each pass puts the ancestor's path before
+    the span's own. Spans that descend from no root are left out.
+    """
+    rooted = span_depths(spans).select("trace_id", "span_id")
+    frames = distinct_spans(spans).select(
+        "trace_id", "span_id", F.col("parent_span_id").alias("up"), F.concat_ws(":", "service", "name").alias("path"))
+    frames = materialize(frames.join(rooted, ["trace_id", "span_id"]), "call-paths")
+    parents = frames.select("trace_id", F.col("up").alias("span_id")).where(F.col("span_id").isNotNull()).distinct()
+    parents = materialize(parents, "parents")
+    while not frames.where(F.col("up").isNotNull()).isEmpty():
+        above = frames.select("trace_id", F.col("span_id").alias("up"), F.col("up").alias("_up"), F.col("path").alias("_path"))
+        moved = frames.where(F.col("up").isNotNull()).join(above, ["trace_id", "up"]).select(
+            "trace_id", "span_id", F.col("_up").alias("up"), F.concat("_path", F.lit(separator), "path").alias("path"))
+        frames = materialize(frames.where(F.col("up").isNull()).union(moved), "call-paths")
+    leaves = frames.join(parents, ["trace_id", "span_id"], "left_anti")
+    per_trace = leaves.groupBy("path", "trace_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_trace.groupBy("path").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("traces"))
+
+
+def self_times(spans: DataFrame, block_s: int = 3600) -> DataFrame:
+    """Per span ``trace_id, span_id, service, name``: its duration ``total_us`` and
+    the part ``self_us`` of it in which no child span runs.
+
+    Unfinished spans, and those that end before they start, are left out, also as
+    children. Children are cut at the edges of time blocks, so that the calls of
+    one very busy span are merged in many tasks.
+    """
+    block_us = block_s * 1_000_000
+    timed = distinct_spans(spans.where(F.col("end_ts") >= F.col("start_ts"))).select(
+        "trace_id", "span_id", "parent_span_id", "service", "name",
+        F.unix_micros("start_ts").alias("s"), F.unix_micros("end_ts").alias("e"))
+    own = timed.select("trace_id", F.col("span_id").alias("parent_span_id"), F.col("s").alias("_s"), F.col("e").alias("_e"))
+    calls = (timed.where(F.col("parent_span_id") != F.col("span_id")).join(own, ["trace_id", "parent_span_id"])
+             .select("trace_id", "parent_span_id", F.greatest("s", "_s").alias("s"), F.least("e", "_e").alias("e"))
+             .where("e > s"))
+    pieces = calls.withColumn("b", F.explode(F.sequence(
+        F.floor(F.col("s") / block_us), F.floor((F.col("e") - 1) / block_us)))).select(
+        "trace_id", "parent_span_id", "b", F.greatest("s", F.col("b") * block_us).alias("s"),
+        F.least("e", (F.col("b") + 1) * block_us).alias("e"))
+    before = Window.partitionBy("trace_id", "parent_span_id", "b").orderBy("s", "e").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = pieces.withColumn("reach", F.max("e").over(before)).select(
+        "trace_id", F.col("parent_span_id").alias("span_id"),
+        F.greatest(F.lit(0), F.col("e") - F.greatest("s", F.coalesce("reach", "s"))).alias("us"))
+    covered = fresh.groupBy("trace_id", "span_id").agg(F.sum("us").alias("covered"))
+    return timed.join(covered, ["trace_id", "span_id"], "left").select(
+        "trace_id", "span_id", "service", "name", (F.col("e") - F.col("s")).alias("total_us"),
+        (F.col("e") - F.col("s") - F.coalesce("covered", F.lit(0))).alias("self_us"))
+
+
+def self_time_profile(spans: DataFrame) -> DataFrame:
+    """Per operation: spans, total and own time in ms, and its share of all own time."""
+    per = self_times(spans).groupBy("service", "name").agg(
+        F.count(F.lit(1)).alias("spans"), F.sum("total_us").alias("total"), F.sum("self_us").alias("own"),
+        F.max("self_us").alias("most"))
+    # One row per operation is left, so a window over all of them is short.
+    everything = F.sum("own").over(Window.partitionBy())
+    return per.select("service", "name", "spans", (F.col("total") / 1000).alias("total_ms"), (F.col("own") / 1000).alias("self_ms"),
+                      (F.col("most") / 1000).alias("max_self_ms"), F.try_divide("own", everything).alias("self_share"))
 
 
 def trace_summary(spans: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "query_log", "log_lines", "profiler_docs", "spans", "metric_samples",
     "session_polls", "accounts_primary", "accounts_replica", "account_changes",
-    "index_catalog", "server_configs", "site_log",
+    "index_catalog", "server_configs", "site_log", "lock_polls", "plan_rows",
+    "cluster_lines", "span_bursts",
 )
 
 

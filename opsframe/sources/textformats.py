@@ -58,10 +58,10 @@ STATEMENT_END = r";[ \t]*(?:\r?\n|$)"
 
 def read_statements(spark: SparkSession, path: str) -> DataFrame:
     """Statements of the SQL script files under ``path``: ``file_name,
-    statement_no, sql_text`` (trimmed, empty statements dropped)."""
+    statement_no, sql_text`` (trimmed of all white space, blank ones dropped)."""
     parts = _read_records(spark, path, PLAIN_END).select(
         "file_name", "_split", "_at", F.posexplode(F.split("value", STATEMENT_END)).alias("_pos", "s"))
-    parts = parts.withColumn("sql_text", F.trim("s")).where(F.col("sql_text") != "").drop("s")
+    parts = parts.withColumn("sql_text", F.btrim("s", F.lit(" \t\r\n"))).where(F.col("sql_text") != "").drop("s")
     return _numbered(parts, ["_at", "_pos"], "statement_no").select(
         "file_name", F.col("statement_no").cast("int").alias("statement_no"), "sql_text")
 

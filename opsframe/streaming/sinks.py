@@ -31,14 +31,16 @@ def batch_writer(root: str, change: Callable[[DataFrame], DataFrame] = lambda ba
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All rows written under ``root``, with the number of their ``batch``.
 
-    No rows if no batch has run yet. Any other failure to read is an error.
+    No rows if no batch has run yet, or none has written any. Any other failure
+    to read is an error.
     """
     try:
-        return spark.read.parquet(root)
+        found = spark.read.schema(StructType(schema.fields).add("batch", "long")).parquet(root)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(0))
+    return found.select(*schema.names, "batch")
 
 
 def newest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:

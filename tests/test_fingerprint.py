@@ -42,6 +42,10 @@ CASES = [
     ("SELECT a /**/ FROM t /* x */ WHERE b = 1", "select a from t where b = ?"),
     ("SELECT a FROM t WHERE b = '/* no comment */' AND c = '# -- '", "select a from t where b = ? and c = ?"),
     ("CREATE INDEX i ON t (a ASC)", "create index i on t (a asc)"),
+    ("INSERT INTO t VALUES (f(g(1))), (2)", "insert into t values (f(g(?)))"),
+    ("SELECT a FROM t UNION ALL SELECT a FROM t UNION ALL SELECT a FROM t ORDER BY a ASC, b DESC, c ASC",
+     "select a from t /*repeat union all*/ order by a, b desc, c"),
+    ("SELECT a FROM t UNION SELECT a FROM t2 UNION SELECT a FROM t2", "select a from t union select a from t? /*repeat union*/"),
     ("INSERT INTO t (a) VALUES (now()), (1) ON DUPLICATE KEY UPDATE a = 2", "insert into t (a) values (now())"),
 ]
 
