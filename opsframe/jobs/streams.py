@@ -61,3 +61,9 @@ def streaming_tail_sampling(spark: SparkSession, base: str) -> DataFrame:
     return sj.trace_decisions(spark, read_table_stream(spark, base, "spans"),
                               run_dir(spark, "stream_traces"),
                               source=read_table(spark, base, "spans"))
+
+
+def streaming_token_bucket(spark: SparkSession, base: str) -> DataFrame:
+    """Token-bucket decisions for every request of the two span streams, in event-time order."""
+    streams = [read_table_stream(spark, base, name) for name in ("spans", "span_bursts")]
+    return sj.token_bucket_decisions(spark, streams, run_dir(spark, "stream_quota"))

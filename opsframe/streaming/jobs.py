@@ -9,13 +9,19 @@ versions continue where they left off.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from opsframe.functions.fingerprint import with_fingerprint
 from opsframe.operators import changes as ch
+from opsframe.operators.quotas import TokenBucket
 from opsframe.streaming.sinks import (batch_writer, newest_batch, newest_rows, read_batches,
                                       run_until_caught_up, with_event_time)
 
@@ -180,3 +186,69 @@ def trace_decisions(spark: SparkSession, stream: DataFrame, root: str,
                          .join(per_trace.select("trace_id"), "trace_id", "left_anti"))
         per_trace = per_trace.unionByName(_trace_aggregates(pending, ["trace_id"]))
     return _decide(per_trace, slow_ms)
+
+
+DECISIONS = "client_id string, trace_id string, span_id string, start_ts timestamp, admitted boolean"
+
+
+def _decide_requests(client: str, bucket: TokenBucket, pending: set[tuple]) -> pd.DataFrame:
+    """Decide ``(us, span_id, trace_id)`` requests of one client in order."""
+    rows = [(client, trace, span, us, bucket.admit(us / 1e6)) for us, span, trace in sorted(pending)]
+    found = pd.DataFrame(rows, columns=["client_id", "trace_id", "span_id", "start_ts", "admitted"])
+    found["start_ts"] = pd.to_datetime(found["start_ts"], unit="us")
+    return found.astype({"admitted": bool})
+
+
+def _bucket(window_s: int, limit: int, tokens: float | None, last_us: int | None) -> TokenBucket:
+    bucket = TokenBucket(window_s, limit)
+    if last_us is not None:
+        bucket.tokens, bucket.last = tokens, last_us / 1e6
+    return bucket
+
+
+def token_bucket_decisions(spark: SparkSession, streams: Sequence[DataFrame], root: str, delay: str = "6 hours",
+                           window_s: int = 600, limit: int = 5) -> DataFrame:
+    """Admit or reject every request of some span streams by its client's token bucket.
+
+    Spans arrive late, so each client's requests wait in its checkpointed state until
+    the watermark has passed them, and are then decided in order of time. Copies of a
+    span wait as one, and later copies are too late. Requests that still wait when the
+    input ends are decided from the stored state on reading; the state keeps them, so
+    the stream can go on with new files.
+    """
+    requests = [
+        with_event_time(s, "start_ts").withWatermark("start_ts", delay)
+        .where(F.col("parent_span_id").isNull() & F.col("client_id").isNotNull())
+        .select("client_id", "trace_id", "span_id", "start_ts") for s in streams]
+
+    def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        tokens, last_us, waiting = state.get if state.exists else (None, None, "[]")
+        pending = {tuple(request) for request in json.loads(waiting)}
+        for rows in batches:
+            us = rows["start_ts"].astype("datetime64[us]").astype("int64")
+            pending |= set(zip(us.tolist(), rows["span_id"], rows["trace_id"]))
+        passed_us = state.getCurrentWatermarkMs() * 1000
+        due = {request for request in pending if request[0] <= passed_us}
+        bucket = _bucket(window_s, limit, tokens, last_us)
+        if due:
+            yield _decide_requests(key[0], bucket, due)
+        pending -= due
+        last = last_us if bucket.last is None else round(bucket.last * 1e6)
+        state.update((bucket.tokens, last, json.dumps(sorted(pending))))
+        if pending:
+            state.setTimeoutTimestamp(max(min(pending)[0] // 1000 + 1, passed_us // 1000 + 1))
+
+    decided = reduce(DataFrame.union, requests).groupBy("client_id").applyInPandasWithState(
+        decide, DECISIONS, "tokens double, last_us long, waiting string", "append", GroupStateTimeout.EventTimeTimeout)
+    done = _results(spark, decided, root).drop("batch")
+    state = spark.read.format("statestore").load(f"{root}/_checkpoint")
+    left = state.select("key.client_id", "value.groupState.*").where("waiting <> '[]'")
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for row in rows.itertuples():
+                last_us = None if pd.isna(row.last_us) else int(row.last_us)
+                yield _decide_requests(row.client_id, _bucket(window_s, limit, row.tokens, last_us),
+                                       {tuple(request) for request in json.loads(row.waiting)})
+
+    return done.unionByName(left.mapInPandas(finish, DECISIONS))

@@ -1,12 +1,14 @@
 """Streams equal their batch twins across micro-batches and a restart."""
 
 import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from opsframe.operators import changes as ch
+from opsframe.operators import quotas
 from opsframe.sources.tables import read_table
 from opsframe.streaming import jobs as sj
 from tests.helpers import rows_of
@@ -119,3 +121,52 @@ def test_newest_rows_and_batches(spark, scratch):
     assert found.count() == 3
     assert rows_of(newest_rows(found, ["k"])) == [(1, "a"), (2, "c")]
     assert rows_of(newest_batch(found)) == [(2, "c")]
+
+
+def test_token_buckets_decide_late_requests_in_order(spark, small, scratch):
+    spans, bursts = [read_table(spark, small, name) for name in ("spans", "span_bursts")]
+    feeds = [os.path.join(scratch, name) for name in ("spans", "bursts")]
+    root = os.path.join(scratch, "quota")
+    parts = [_chunks(table, 4) for table in (spans, bursts)]
+
+    def run():
+        streams = [_stream(spark, table.schema, feed) for table, feed in zip((spans, bursts), feeds)]
+        return sj.token_bucket_decisions(spark, streams, root)
+
+    for first in (0, 2):                # new files arrive, and the job goes on from its state
+        for slices, feed in zip(parts, feeds):
+            _arrive(slices[first:first + 2], feed, first)
+        got = run()
+    requests = quotas.root_requests(spans.unionByName(bursts))
+    want = quotas.sequential_quota(requests, "token_bucket", "client_id", "start_ts", "span_id")
+    cols = ["client_id", "trace_id", "span_id", "start_ts", "admitted"]
+    assert rows_of(got, cols) == rows_of(want, cols)
+    assert got.where("not admitted").count() > 10
+    decided = spark.read.parquet(f"{root}/result")
+    assert 0 < decided.count() < got.count()
+
+
+def test_dead_letters_of_sound_messages_are_none(spark, small, scratch):
+    changes = read_table(spark, small, "account_changes")
+    feeds = {}
+    for name, wanted in (("sound", F.col("reason").isNull()), ("all", F.lit(True))):
+        feeds[name] = os.path.join(scratch, name)
+        ch.validated(changes, max_attempts=5).where(wanted).select(*changes.columns).coalesce(1).write.parquet(feeds[name])
+    none, found = [sj.divert_dead_letters(spark, _stream(spark, changes.schema, feeds[name]), os.path.join(scratch, f"{name}-job"))
+                   for name in ("sound", "all")]
+    assert none.count() == 0 and none.columns == found.columns
+    bad = ch.validated(changes, max_attempts=5).where("reason IS NOT NULL").dropDuplicates(["partition_id", "msg_offset"])
+    assert rows_of(found, [*changes.columns, "reason"]) == rows_of(bad, [*changes.columns, "reason"])
+
+
+def test_filters_totals_and_windows_equal_their_batch_results(spark, small, scratch):
+    changes, log = read_table(spark, small, "account_changes"), read_table(spark, small, "query_log")
+    feeds = [os.path.join(scratch, name) for name in ("changes", "log")]
+    for table, feed in zip((changes, log), feeds):
+        _arrive(_chunks(table, 3), feed, 0)
+    start = datetime(2024, 3, 6, tzinfo=timezone.utc)
+    deletes = sj.filter_deletes(spark, _stream(spark, changes.schema, feeds[0]), os.path.join(scratch, "deletes"), start)
+    assert rows_of(deletes) == rows_of(changes.where((F.col("op") == "delete") & (F.col("ts") >= F.lit(start))))
+    totals = sj.host_totals(spark, _stream(spark, log.schema, feeds[1]), os.path.join(scratch, "totals"))
+    assert rows_of(totals) == rows_of(log.groupBy("host").agg(
+        F.count("*").alias("statements"), F.sum("rows_examined").alias("rows_examined")), totals.columns)

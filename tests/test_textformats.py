@@ -39,3 +39,11 @@ def test_lines_of_a_split_file_are_numbered(spark, scratch, small_splits):
     lines = tf.read_lines(spark, scratch)
     assert [r.line for r in lines.orderBy("line_no").collect()] == want
     assert sorted(r.line_no for r in lines.collect()) == list(range(1, 1001))
+
+
+def test_blank_lines_are_no_statements(spark, scratch):
+    path = f"{scratch}/dump.sql"
+    with open(path, "w") as out:
+        out.write("SELECT 1;\n\nSELECT 2;\n \n;\n\tSELECT\n 3;\n\n")
+    found = tf.read_statements(spark, path).orderBy("statement_no").collect()
+    assert [(r.statement_no, r.sql_text) for r in found] == [(1, "SELECT 1"), (2, "SELECT 2"), (3, "SELECT\n 3")]
