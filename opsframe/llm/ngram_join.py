@@ -7,7 +7,7 @@ pairs:
 1. Documents with equal sets become one class, led by the smallest id.
 2. Tokens are ordered by how many documents have them, counted in a table of
    fixed size. A set is indexed by a prefix of its tokens in this order: rare
-   tokens one by one, all others in pairs of tokens of the same class. The
+   tokens one by one, all others in combinations of tokens of the same class. The
    prefix is so long that linked sets must have an index key in common.
    Passages that many documents quote come last in the order, so they do not
    bring documents together.
@@ -81,26 +81,43 @@ def cell_of(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(40)).astype(np.int64) % CELLS
 
 
-def class_counts(size: int, percent: int) -> set[int]:
-    """Numbers of token classes that a set of ``size`` is indexed with.
+def class_counts(size: int, percent: int, together: int) -> range:
+    """Logarithms of the numbers of token classes that a set of ``size`` is indexed with.
 
-    They are powers of two, so that a set and its smaller partner have one in common.
-    More classes give fewer pairs but a longer prefix; there must be fewer of them
-    than tokens that a partner shares.
+    The numbers are powers of two, so that a set and its smaller partner have one in
+    common. More classes give fewer combinations but a longer prefix; the tokens that
+    they can hide must be fewer than those a partner shares.
     """
     smallest = -(-size * percent // 100)
-    share = min(2 * (100 - percent), percent // 2)
+    share = min(together * (100 - percent), percent // together)
     first, last = [max(1, (n * share // 100).bit_length()) for n in (smallest, size)]
-    return {1 << power for power in range(first - 1, last)}
+    return range(first - 1, last)
 
 
-def index_keys(tokens: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of one set: hashes of rare tokens and of pairs of other tokens.
+def combinations_of(tokens: np.ndarray, place: np.ndarray, together: int) -> np.ndarray:
+    """Sums of every ``together`` tokens of the same class; equal classes are neighbours."""
+    found = [(tokens, np.arange(len(tokens)))]
+    for _ in range(together - 1):
+        longer = []
+        for sums, last in found:
+            for step in range(1, len(tokens)):
+                inside = last + step < len(tokens)
+                same = inside.copy()
+                same[inside] = place[last[inside]] == place[last[inside] + step]
+                if not same.any():
+                    break
+                longer.append((sums[same] + mix(tokens)[last[same] + step], last[same] + step))
+        found = longer
+    return np.concatenate([sums for sums, _ in found]) if found else tokens[:0]
+
+
+def index_keys(tokens: np.ndarray, frequency: np.ndarray, percent: int, together: int = 2, rare_up_to: int = RARE) -> np.ndarray:
+    """Index keys of one set: hashes of rare tokens and of combinations of other tokens.
 
     Linked, unequal sets have a key in common. If no key were shared, the sets could
-    share no rare token of the prefix and one other token of each class at most;
-    the prefix has enough tokens besides these to rule out a link. Sets too small to
-    be linked with an unequal one have no keys.
+    share no rare token of the prefix and ``together - 1`` other tokens of each class
+    at most; the prefix has enough tokens besides these to rule out a link. Sets too
+    small to be linked with an unequal one have no keys.
     """
     size = len(tokens)
     overlap = -(-size * percent // 100)          # tokens shared with any partner, at least
@@ -108,25 +125,21 @@ def index_keys(tokens: np.ndarray, frequency: np.ndarray, percent: int) -> np.nd
         return np.zeros(0, np.uint64)
     weight = frequency[cell_of(tokens)]
     order = np.lexsort((tokens, weight))
-    tokens, rare = tokens[order], weight[order] <= RARE
+    tokens, rare = tokens[order], weight[order] <= rare_up_to
     found = []
-    for classes in class_counts(size, percent):
-        place = (tokens & np.uint64(classes - 1)).astype(np.int64)
-        place[rare] = -1
-        counted = np.ones(size, bool)
-        counted[np.unique(place, return_index=True)[1]] = False
-        counted |= rare
-        length = int(np.searchsorted(np.cumsum(counted), size - overlap + 1)) + 1
-        alone = rare[:length]
-        found.append(mix(tokens[:length][alone]))
-        others, place = tokens[:length][~alone], place[:length][~alone]
-        by_class = np.argsort(place, kind="stable")
-        others, place = others[by_class], place[by_class]
-        for step in range(1, len(others)):
-            same = place[step:] == place[:-step]
-            if not same.any():
-                break
-            found.append(mix(others[step:][same] + others[:-step][same] + np.uint64(classes)))
+    for power in class_counts(size, percent, together):
+        place = (tokens & np.uint64((1 << power) - 1)).astype(np.int64)
+        by_class = np.lexsort((np.arange(size), place, rare))
+        # A token counts if its class has had enough others before it.
+        start = np.ones(size, bool)
+        start[1:] = (place[by_class][1:] != place[by_class][:-1]) | (rare[by_class][1:] != rare[by_class][:-1])
+        nth = np.arange(size) - np.flatnonzero(start)[np.cumsum(start) - 1]
+        counted = np.empty(size, bool)
+        counted[by_class] = nth >= together - 1
+        length = int(np.searchsorted(np.cumsum(counted | rare), size - overlap + 1)) + 1
+        found.append(mix(tokens[:length][rare[:length]]))
+        others = by_class[(by_class < length) & ~rare[by_class]]
+        found.append(mix(combinations_of(tokens[others], place[others], together) + np.uint64(power)))
     return np.unique(np.concatenate(found))
 
 
@@ -153,7 +166,7 @@ def share_keys(ids: np.ndarray, keys: list[np.ndarray]) -> tuple[pa.ListArray, p
     return lists(owner[first], flat[first].view(np.int64)), lists(links[:, 0], ids[links[:, 1]])
 
 
-def set_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def set_table(docs: DataFrame, width: int, percent: int, together: int, rare_up_to: int) -> DataFrame:
     """Per document ``(id, text)``: set size, two sums that identify the set, and its index keys.
 
     Documents of one batch that share a key are linked in ``near`` already.
@@ -163,20 +176,16 @@ def set_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1).to_pylist()
-            if not texts:
-                continue
-            named = ids.is_valid().to_numpy(zero_copy_only=False)
-            sizes, sums, keys = [], [], []
             for part in batches_of(texts):
-                for tokens in shingle_sets(texts[part], width):
-                    keys.append(index_keys(tokens if named[len(sizes)] else tokens[:0], shared.value, percent))
-                    sizes.append(len(tokens))
-                    sums.append((tokens.sum(dtype=np.uint64), mix(tokens).sum(dtype=np.uint64)))
-            sums = np.array(sums, np.uint64).view(np.int64)
-            left, near = share_keys(ids.fill_null(0).to_numpy(), keys)
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes, pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), left, near],
-                ["id", "n_shingles", "sum_a", "sum_b", "keys", "near"])
+                some = ids.slice(part.start, part.stop - part.start)
+                sets = shingle_sets(texts[part], width)
+                keys = [index_keys(s if known else s[:0], shared.value, percent, together, rare_up_to)
+                        for s, known in zip(sets, some.is_valid().to_pylist())]
+                sums = np.array([(s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
+                left, near = share_keys(some.fill_null(0).to_numpy(), keys)
+                yield pa.RecordBatch.from_arrays(
+                    [some, pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), left, near],
+                    ["id", "n_shingles", "sum_a", "sum_b", "keys", "near"])
 
     return docs.select("id", "text").mapInArrow(
         rows, "id long, n_shingles long, sum_a long, sum_b long, keys array<long>, near array<long>")
@@ -262,10 +271,14 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
     return shared.union(sets.select(F.col("id").alias("a"), F.explode("near").alias("b"))).distinct()
 
 
-def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
+                     together: int = 2, rare_up_to: int = RARE) -> DataFrame:
     """``(id, n_shingles, component_id)`` for every row of ``docs``.
 
+    ``percent`` is 70 at least. ``together`` tokens make an index key, but those in
+    ``rare_up_to`` documents or fewer are keys alone. Short shingles meet by chance in
+    unrelated texts, so they need larger combinations and no keys alone.
+
     ``component_id`` is the smallest id reachable through links, the row's own
     included. Texts with fewer than ``width`` words are one shingle of all
     their words. NULL, empty and blank texts have no shingles and link with
@@ -274,7 +287,7 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80,
     ignored, and a table without rows gives none.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = materialize(set_table(docs, width, percent), "shingles")
+    sets = materialize(set_table(docs, width, percent, together, rare_up_to), "shingles")
     same = ["n_shingles", "sum_a", "sum_b"]
     full = sets.filter("n_shingles > 0").select("id", *same)
     named = materialize(full.join(full.groupBy(*same).agg(F.min("id").alias("lead")), same)

@@ -40,7 +40,7 @@ def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share 90% of their distinct 3-word shingles."""
-    found = ngram_join.ngram_components(table(spark, base, "documents"), width=3, percent=90)
+    found = ngram_join.ngram_components(table(spark, base, "documents"), width=3, percent=90, together=3, rare_up_to=1)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
 
 

@@ -55,15 +55,16 @@ def made_up_corpus(seed):
 
 
 def test_groups_equal_all_pairs(spark):
-    for seed, width, percent in ((1, 3, 90), (2, 3, 90), (3, 5, 80)):
+    for seed, width, percent, together, rare in ((1, 3, 90, 3, 1), (2, 3, 90, 2, 0), (3, 5, 80, 2, RARE)):
         rows = made_up_corpus(seed)
         docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-        got = {r.id: (r.n_shingles, r.component_id) for r in ngram_components(docs, width, percent).collect()}
+        got = {r.id: (r.n_shingles, r.component_id) for r in ngram_components(
+            docs, width, percent, together=together, rare_up_to=rare).collect()}
         assert got == brute_groups(rows, width, percent)
 
 
-@pytest.mark.parametrize("percent", [50, 80, 90])
-def test_linked_sets_share_an_index_key(percent):
+@pytest.mark.parametrize("percent, together", [(70, 2), (80, 2), (80, 3), (90, 3)])
+def test_linked_sets_share_an_index_key(percent, together):
     rng = np.random.default_rng(percent)
     for frequency in (np.zeros(CELLS, np.uint8), rng.integers(0, 3 * RARE, CELLS).astype(np.uint8), np.full(CELLS, 99, np.uint8)):
         for size in [*range(1, 40), 100, 333, 2000]:
@@ -74,7 +75,8 @@ def test_linked_sets_share_an_index_key(percent):
             other = np.concatenate([base[gone:size], base[size:size + own]])
             linked = 100 * (size - gone) >= percent * (size + own)
             if linked and gone:
-                assert np.intersect1d(index_keys(base[:size], frequency, percent), index_keys(other, frequency, percent)).size
+                first, second = [index_keys(s, frequency, percent, together) for s in (base[:size], other)]
+                assert np.intersect1d(first, second).size
 
 
 def test_unrelated_sets_share_no_key_through_a_common_passage():
