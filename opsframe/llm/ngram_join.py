@@ -96,19 +96,16 @@ def class_counts(size: int, percent: int, together: int) -> range:
 
 def combinations_of(tokens: np.ndarray, place: np.ndarray, together: int) -> np.ndarray:
     """Sums of every ``together`` tokens of the same class; equal classes are neighbours."""
-    found = [(tokens, np.arange(len(tokens)))]
+    mixed, n = mix(tokens), len(tokens)
+    # Places in each class after a token: how far a combination can go on from it.
+    ends = np.searchsorted(place, place, "right")
+    sums, last = tokens, np.arange(n)
     for _ in range(together - 1):
-        longer = []
-        for sums, last in found:
-            for step in range(1, len(tokens)):
-                inside = last + step < len(tokens)
-                same = inside.copy()
-                same[inside] = place[last[inside]] == place[last[inside] + step]
-                if not same.any():
-                    break
-                longer.append((sums[same] + mix(tokens)[last[same] + step], last[same] + step))
-        found = longer
-    return np.concatenate([sums for sums, _ in found]) if found else tokens[:0]
+        more = ends[last] - last - 1
+        sums, first = np.repeat(sums, more), np.repeat(last + 1, more)
+        last = first + np.arange(len(first)) - np.repeat(np.cumsum(more) - more, more)
+        sums = sums + mixed[last]
+    return sums
 
 
 def index_keys(tokens: np.ndarray, frequency: np.ndarray, percent: int, together: int = 2, rare_up_to: int = RARE) -> np.ndarray:
