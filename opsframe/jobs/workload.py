@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.operators import workload as wl
+from opsframe.operators.sketches import merge_sketches, quantile_sketches, sketch_quantiles
+from opsframe.plans.common import distinct_by, materialize, utc_day
 from opsframe.sources.tables import read_table
 
 
@@ -160,3 +162,11 @@ TIME_SLICE_SQL = _EVENTS_CTE + """
 SELECT event_id, ts, host, sql_text FROM e
 WHERE ts >= TIMESTAMPTZ '2024-03-08 12:00:00+00' AND ts < TIMESTAMPTZ '2024-03-10 00:00:00+00'
 """
+
+
+def approximate_latency_report(spark: SparkSession, base: str) -> DataFrame:
+    """Median, p90 and p99 of query time per host over all days, merged from stored
+    daily summaries; the rank of each is off by less than 1%."""
+    log = distinct_by(_log(spark, base).select("event_id", "ts", "host", "query_time"), ["event_id"])
+    daily = materialize(quantile_sketches(log.withColumn("day", utc_day(F.col("ts"))), ["host", "day"], "query_time"), "sketches")
+    return sketch_quantiles(merge_sketches(daily, ["host"]), {"p50": 0.5, "p90": 0.9, "p99": 0.99})

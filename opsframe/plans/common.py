@@ -6,7 +6,7 @@
   an intermediate result is computed once, its size is known, and a lost
   executor does not force recomputation from the raw scan.
 * ``join_small``: broadcast the small side of a join only after checking its
-  row count, and fall back to a shuffle join beyond the limit.
+  rows and bytes, and fall back to a shuffle join beyond the limits.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# Largest row count a side may have to be broadcast by ``join_small``.
+# Most rows and bytes a side may have to be broadcast by ``join_small``.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 << 20
 
 
 def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,16 +45,28 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes in memory: 16 a column, and what texts and
+    nested values hold."""
+    total = F.lit(16 * len(df.columns))
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            total = total + F.coalesce(F.octet_length(df[field.name]), F.lit(0))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            total = total + F.coalesce(F.octet_length(F.to_json(F.struct(df[field.name]))), F.lit(0))
+    return total
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only if it is small.
 
-    ``small`` should be materialized (or cheap to count): its rows are counted
-    up to ``max_rows + 1`` to decide. Beyond the limit the join is left to a
-    shuffle join, with adaptive execution splitting skewed partitions.
+    ``small`` should be materialized (or cheap to read): its rows and bytes are
+    added up to decide. Beyond either limit the join is left to a shuffle join,
+    with adaptive execution splitting skewed partitions.
     """
-    n = small.limit(max_rows + 1).count()
-    if n <= max_rows:
+    rows, size = small.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes(small)), F.lit(0))).first()
+    if rows <= max_rows and size <= max_bytes:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 

@@ -8,6 +8,7 @@ key's rows once and every operator built on them shares that sort.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -170,3 +171,41 @@ def gap_sessions_blocked(df: DataFrame, keys: Sequence[str], time_us: str, tie:
     d = _join_null_safe(d, blocks.select(*keys, "_blk", "_lead"), [*keys, "_blk"])
     return (d.withColumn(out, F.coalesce("_local", "_lead"))
              .drop("_blk", "_inner", "_local", "_lead"))
+
+
+def decayed_sums_blocked(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, str],
+                         block: Column, decay: float) -> DataFrame:
+    """Running sums per key in which each further row lets the earlier ones fade by ``decay``.
+
+    ``values`` maps the columns to sum to the names of their sums; NULL adds nothing.
+    ``block`` is a coarse, order-preserving bucket of ``order``. Windows run within
+    (key, block), and a small table with one row per stretch of at most ``step`` rows
+    carries the sums on. A row counts until its weight is zero as a double.
+    """
+    step = max(1, int(-100 / math.log10(decay)))          # keeps weights within 1e100
+    fades_in = math.ceil(math.log(5e-324) / math.log(decay)) + step
+    inside = F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(*order)) - 1
+    d = df.withColumn("_blk", block).withColumn("_at", inside).withColumn(
+        "_part", F.floor(F.col("_at") / step)).withColumn("_at", F.col("_at") % step)
+    stretch = [*keys, "_blk", "_part"]
+    so_far = Window.partitionBy(*stretch).orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weight = lambda rows: F.pow(F.lit(decay), rows)
+    for value, out in values.items():
+        grown = F.coalesce(F.col(value).cast("double"), F.lit(0.0)) * weight(-F.col("_at"))
+        d = d.withColumn(out, F.sum(grown).over(so_far) * weight(F.col("_at")))
+    sums = list(values.values())
+    ends = d.groupBy(*stretch).agg(F.count(F.lit(1)).alias("_n"), F.max_by(F.struct(*sums), "_at").alias("_end"))
+    along = Window.partitionBy(*keys)
+    ends = ends.withColumn("_rows", F.sum("_n").over(
+        along.orderBy("_blk", "_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    ends = ends.withColumn("_earlier", F.collect_list(F.struct("_rows", "_end")).over(
+        along.orderBy("_rows").rangeBetween(-fades_in, -1)))
+
+    def carried(out: str) -> Column:
+        return F.aggregate("_earlier", F.lit(0.0), lambda total, e: total + e["_end"][out] * weight(
+            F.col("_rows") - F.col("_n") - e["_rows"])).alias(f"_carry_{out}")
+
+    d = _join_null_safe(d, ends.select(*stretch, *map(carried, sums)), stretch)
+    for out in sums:
+        d = d.withColumn(out, F.col(out) + F.col(f"_carry_{out}") * weight(F.col("_at") + 1))
+    return d.drop("_blk", "_part", "_at", *[f"_carry_{out}" for out in sums])

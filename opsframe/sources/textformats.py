@@ -167,8 +167,9 @@ def read_json_logs(spark: SparkSession, path: str, schema: str,
 
 
 BINLOG_AT = r"^# at (\d+)\s*$"
-BINLOG_HEAD = (r"^#(\d{6}\s+\d{1,2}:\d\d:\d\d) server id (\d+)\s+end_log_pos (\d+).*?"
-               r"\bQuery\s+thread_id=(\d+)\s+exec_time=(\d+)\s+error_code=(\d+)")
+# Labels of the numbers in an event's header line, by column.
+BINLOG_LABELS = {"server_id": "server id ", "end_log_pos": "end_log_pos ", "thread_id": "thread_id=",
+                 "exec_time": "exec_time=", "error_code": "error_code="}
 BINLOG_TS = r"^SET TIMESTAMP=(\d+)(?:\.\d+)?/\*!\*/;\s*$"
 BINLOG_USE = r"^use `?([^`;]+)`?/\*!\*/;\s*$"
 
@@ -183,20 +184,20 @@ def read_binlog_text(lines: DataFrame) -> DataFrame:
     is_meta = (line.rlike(BINLOG_AT) | line.startswith("#") | line.rlike(BINLOG_TS)
                | line.rlike(r"^SET @@") | line.rlike(r"^/\*!") | line.rlike(r"^DELIMITER")
                | line.rlike(BINLOG_USE))
+    is_head = line.startswith("#") & line.rlike(r"\sQuery\s") & line.contains(BINLOG_LABELS["thread_id"])
     ev = l.groupBy("file_name", "_ev").agg(
         F.max(F.when(line.rlike(BINLOG_AT), F.regexp_extract(line, BINLOG_AT, 1))).alias("pos"),
-        F.max(F.when(line.rlike(BINLOG_HEAD), line)).alias("_h"),
+        F.max(F.when(is_head, line)).alias("_h"),
         F.max(F.when(line.rlike(BINLOG_TS), F.regexp_extract(line, BINLOG_TS, 1))).alias("_ts"),
         F.max(F.when(line.rlike(BINLOG_USE), F.regexp_extract(line, BINLOG_USE, 1))).alias("db"),
         F.array_sort(F.collect_list(F.when(~is_meta, F.struct("line_no", "line")))).alias("_body"))
-    h = lambda i: F.regexp_extract("_h", BINLOG_HEAD, i)
+    number = {name: F.regexp_extract("_h", label + r"(\d+)", 1).try_cast("int" if name == "error_code" else "long").alias(name)
+              for name, label in BINLOG_LABELS.items()}
     sql = F.regexp_replace(F.array_join(F.transform("_body", lambda x: x["line"]), "\n"),
                            r"(?:\s*/\*!\*/;)?[\r\n]*$", "")
     return (ev.where(F.col("_h").isNotNull())
               .select("file_name", F.col("pos").cast("long").alias("pos"),
-                      h(2).cast("long").alias("server_id"), h(3).cast("long").alias("end_log_pos"),
-                      h(4).cast("long").alias("thread_id"), h(5).cast("long").alias("exec_time"),
-                      h(6).cast("int").alias("error_code"),
+                      *number.values(),
                       F.timestamp_seconds(F.col("_ts").cast("long")).alias("ts"), "db",
                       sql.alias("sql_text")))
 
