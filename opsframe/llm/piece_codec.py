@@ -29,8 +29,8 @@ from opsframe.llm.words import batches_of
 
 SPACE = "▁"
 # Encoded words remembered by a task before it starts afresh.
-MEMORY_WORDS = 1_000_000
-MEMORY_PAIRS = 1_000_000
+MEMORY_WORDS = 400_000
+MEMORY_PAIRS = 400_000
 # Longer words are encoded each time, as they hardly come back.
 LONGEST_REMEMBERED = 64
 
