@@ -15,6 +15,7 @@ from datetime import datetime
 from functools import reduce
 
 import pandas as pd
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -241,7 +242,12 @@ def token_bucket_decisions(spark: SparkSession, streams: Sequence[DataFrame], ro
     decided = reduce(DataFrame.union, requests).groupBy("client_id").applyInPandasWithState(
         decide, DECISIONS, "tokens double, last_us long, waiting string", "append", GroupStateTimeout.EventTimeTimeout)
     done = _results(spark, decided, root).drop("batch")
-    state = spark.read.format("statestore").load(f"{root}/_checkpoint")
+    try:
+        state = spark.read.format("statestore").load(f"{root}/_checkpoint")
+    except PySparkException as error:
+        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+            raise
+        return done                              # nothing has arrived yet
     left = state.select("key.client_id", "value.groupState.*").where("waiting <> '[]'")
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from opsframe.jobs import streams
 from opsframe.operators import changes as ch
 from opsframe.operators import quotas
 from opsframe.sources.tables import read_table
@@ -170,3 +171,26 @@ def test_filters_totals_and_windows_equal_their_batch_results(spark, small, scra
     totals = sj.host_totals(spark, _stream(spark, log.schema, feeds[1]), os.path.join(scratch, "totals"))
     assert rows_of(totals) == rows_of(log.groupBy("host").agg(
         F.count("*").alias("statements"), F.sum("rows_examined").alias("rows_examined")), totals.columns)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_token_buckets_read_tables_of_one_or_more_files(spark, scratch, files):
+    start = datetime(2024, 3, 7, tzinfo=timezone.utc)
+    # Made-up requests, seven at once from each client: five find a token.
+    rows = [(f"c{i % 3}", f"t{i}", f"s{i:02d}", None, start) for i in range(21)]
+    for name, some in (("spans", rows[:12]), ("span_bursts", rows[12:])):
+        table = spark.createDataFrame(some, "client_id string, trace_id string, span_id string, parent_span_id string, start_ts timestamp")
+        written = os.path.join(scratch, "written", name)
+        table.repartition(files).write.parquet(written if files == 1 else os.path.join(scratch, f"{name}.parquet"))
+        if files == 1:
+            part = next(f for f in os.listdir(written) if f.endswith(".parquet"))
+            os.link(os.path.join(written, part), os.path.join(scratch, f"{name}.parquet"))
+    got = streams.streaming_token_bucket(spark, scratch)
+    assert got.count() == 21 and got.where("admitted").groupBy("client_id").count().where("count = 5").count() == 3
+
+
+def test_token_buckets_of_an_empty_stream_are_none(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    os.mkdir(feed)
+    none = _stream(spark, "client_id string, trace_id string, span_id string, parent_span_id string, start_ts timestamp", feed)
+    assert sj.token_bucket_decisions(spark, [none, none], os.path.join(scratch, "job")).count() == 0
