@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsframe.plans.common import materialize
 from opsframe.plans.sequences import carry_forward_blocked
 
 OPENING = ("open", "openat", "creat")
@@ -62,9 +63,14 @@ def with_paths(calls: DataFrame) -> DataFrame:
 
 def io_profile(calls: DataFrame, by: Sequence[str] = ("file_name", "path", "call")) -> DataFrame:
     """Calls, failed calls, bytes moved and seconds of file calls, ``by`` trace file,
-    path and call or by other columns of ``calls``."""
+    path and call or by other columns of ``calls``.
+
+    The calls are stored first, as finding their paths takes several passes over them.
+    """
     moved = F.when(F.col("call").isin(*MOVING) & (F.col("result") > 0), F.col("result")).otherwise(0)
-    return (with_paths(calls).where(F.col("call").isin(*OPENING, *MOVING, *FLUSHING))
+    kept = {"file_name", "line_no", "call", "arguments", "result", "seconds", *by} - {"path"}
+    stored = materialize(calls.select(*[c for c in calls.columns if c in kept]), "calls")
+    return (with_paths(stored).where(F.col("call").isin(*OPENING, *MOVING, *FLUSHING))
             .groupBy(*by)
             .agg(F.count(F.lit(1)).alias("calls"), F.count_if(F.col("result") < 0).alias("failed"),
                  F.sum(moved).alias("bytes"), F.sum("seconds").alias("seconds")))

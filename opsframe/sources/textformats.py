@@ -42,9 +42,17 @@ def _numbered(records: DataFrame, order: Sequence[str], out: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files under ``path``: ``file_name, line_no, line``."""
-    lines = _numbered(_read_records(spark, path, "\n"), ["_at"], "line_no")
-    return lines.select("file_name", "line_no", F.col("value").alias("line"))
+    """Lines of the text files under ``path``: ``file_name, line_no, line``.
+
+    Ids ascend by one within a part of a file, so a line's number follows from the
+    first id and the number of earlier lines of its part, and no line is moved.
+    """
+    lines, part = _read_records(spark, path, "\n"), ["file_name", "_split"]
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first")).select(
+        *part, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    return lines.join(F.broadcast(starts), part).select(
+        "file_name", (F.col("_at") + F.col("_shift")).alias("line_no"), F.col("value").alias("line"))
 
 
 # Statements end with ';' at the end of a line (spaces allowed before the

@@ -13,6 +13,7 @@ from opsframe.operators.callio import io_profile, read_calls
 from opsframe.operators.sketches import merge_sketches, quantile_sketches, sketch_quantiles
 from opsframe.plans.common import join_small
 from opsframe.plans.sequences import decayed_sums_blocked
+from opsframe.sources.textformats import read_lines
 
 # A made-up trace: a reused descriptor, an interrupted read, failures and noise.
 TRACE = '''7 1.0 openat(AT_FDCWD, "/d/a.ibd", O_RDWR) = 5 <0.1>
@@ -40,6 +41,14 @@ def test_file_work_follows_descriptors(spark):
         ("/d/b.ibd", "open"): (1, 0, 0, 0.1), ("/d/b.ibd", "fsync"): (1, 0, 0, 2.0), ("/d/none", "open"): (1, 1, 0, 0.1)}
 
 
+def test_traces_are_parsed_once(spark, scratch):
+    with open(f"{scratch}/trace.txt", "w") as f:
+        f.write(TRACE)
+    profile = io_profile(read_calls(read_lines(spark, scratch)))
+    assert profile.inputFiles() and not [f for f in profile.inputFiles() if f.endswith("trace.txt")]
+    assert profile.where("path = '/d/a.ibd' AND call = 'pread64'").first().bytes == 100
+
+
 def test_merged_summaries_keep_ranks(spark):
     rng = np.random.default_rng(3)
     values = np.concatenate([rng.lognormal(size=30_000), np.full(10_000, 2.0)])

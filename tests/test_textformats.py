@@ -47,3 +47,14 @@ def test_blank_lines_are_no_statements(spark, scratch):
         out.write("SELECT 1;\n\nSELECT 2;\n \n;\n\tSELECT\n 3;\n\n")
     found = tf.read_statements(spark, path).orderBy("statement_no").collect()
     assert [(r.statement_no, r.sql_text) for r in found] == [(1, "SELECT 1"), (2, "SELECT 2"), (3, "SELECT\n 3")]
+
+
+def test_lines_of_split_files_are_numbered_in_place(spark, scratch, small_splits):
+    want = {f"{name}.txt": [f"{name} {i}{'x' * (i % 50)}" if i % 7 else "" for i in range(n)] for name, n in (("a", 700), ("b", 1), ("c", 90))}
+    for name, lines in want.items():
+        write(scratch, name, "\n".join(lines) + "\n")
+    found = tf.read_lines(spark, scratch)
+    got = sorted((r.file_name[-5:], r.line_no, r.line) for r in found.collect())
+    assert got == [(name, i, line) for name, lines in want.items() for i, line in enumerate(lines, 1)]
+    # Windows number the few parts of the files, never their lines.
+    assert "row_number" not in found._jdf.queryExecution().optimizedPlan().toString()
