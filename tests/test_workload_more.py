@@ -1,6 +1,9 @@
 """More workload outputs checked against pandas computations and hand cases."""
 
+import datetime as dt
 import math
+import os
+import random
 
 import numpy as np
 import pytest
@@ -140,3 +143,22 @@ def test_statement_time_has_a_row_for_each_host_and_verb(spark, small, ev):
     assert not found.duplicated(["host", "verb"]).any() and found.verb.nunique() > 3
     want = ev.groupby("host").query_time.sum()
     assert np.allclose(found.groupby("host").query_time.sum()[want.index], want)
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch):
+    start, rng = dt.datetime(2024, 3, 7, 1, tzinfo=dt.timezone.utc), random.Random(4)
+    # Made-up statements: one full day, one of a single late row, and every tenth twice.
+    rows = [(i, start, "h", rng.randbytes(1000).hex(), 1.0) for i in range(4000)] + [(4000, start - dt.timedelta(days=1), "h", "x", 1.0)]
+    spark.createDataFrame(rows + rows[::10], "event_id long, ts timestamp, host string, sql_text string, query_time double").write.parquet(
+        os.path.join(scratch, "query_log.parquet"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100000")
+    try:
+        got = statements.partitioned_log(spark, scratch)
+    finally:
+        spark.conf.set(size, before)
+    assert sorted((r.event_id, str(r.day), r.sql_text) for r in got.collect()) == [
+        (i, "2024-03-07" if i < 4000 else "2024-03-06", text) for i, _, _, text, _ in rows]
+    files = [f for f in got.inputFiles() if "day=2024-03-07" in f]
+    assert len(files) > 1
